@@ -24,13 +24,12 @@ def approx_distinct(col: Column | str, lg_k: int = 12) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
 
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
+def _reduce(counts: dict, capacity: int) -> dict:
     """Misra-Gries reduction: subtract the (capacity+1)-th largest count."""
     if len(counts) <= capacity:
         return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
+    cut = sorted(counts.values(), reverse=True)[capacity]
+    return {k: v - cut for k, v in counts.items() if v > cut}
 
 
 def heavy_hitters(
@@ -41,26 +40,30 @@ def heavy_hitters(
     Returns (keys..., approx_count), at most ``capacity`` rows per input
     partition.  Null key values are kept as values of their own.
     """
+    from tierflow.session import ship_by_value
+
+    ship_by_value()
     keys = list(keys)
     fields = [df.schema[k] for k in keys]
     out_schema = StructType(fields + [StructField("_count", LongType())])
     null_tag = "\u0000null"
 
     def summarise(batches):
-        summary = pd.Series(dtype="int64")
+        summary: dict = {}
         for pdf in batches:
             if pdf.empty:
                 continue
-            counts = pdf.fillna(null_tag).groupby(keys, sort=False).size()
-            summary = summary.add(counts, fill_value=0).astype("int64")
+            counts = pdf.fillna(null_tag).value_counts(subset=keys, dropna=False)
+            for key, n in counts.items():
+                key = key if isinstance(key, tuple) else (key,)
+                summary[key] = summary.get(key, 0) + int(n)
             summary = _reduce(summary, capacity)
-        if summary.empty:
+        if not summary:
             return
-        frame = summary.rename("_count").reset_index()
-        frame.columns = keys + ["_count"]
-        for k in keys:
-            frame[k] = frame[k].where(frame[k] != null_tag, None)
-        yield frame
+        rows = [
+            [None if v == null_tag else v for v in key] + [n] for key, n in summary.items()
+        ]
+        yield pd.DataFrame(rows, columns=keys + ["_count"])
 
     partial = df.select(*keys).mapInPandas(summarise, out_schema)
     # Summing the partition summaries keeps every counter's underestimate

@@ -29,3 +29,17 @@ def load(spark: SparkSession, root: str, name: str, schema: StructType | None =
     if schema is not None:
         df = df.select(*[f.name for f in schema.fields])
     return df
+
+
+def stream_source(root: str, name: str) -> str:
+    """A path a file stream source can watch for the table ``name``.
+
+    File streams read folders or globs, not a single file, so a table stored
+    as one file is matched by a one-file glob; a folder table is used as is.
+    """
+    import os
+
+    path = table_path(root, name)
+    if os.path.isfile(path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
