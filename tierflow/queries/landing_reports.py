@@ -226,3 +226,81 @@ def record_shape_report(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("fetch_date", "issue")
         .agg(F.count(F.lit(1)).alias("records"))
     )
+
+
+def compact_landing(spark: SparkSession, landing: DataFrame, table_root: str) -> DataFrame:
+    """Rewrite landed rows as a compact copy partitioned by fetch date, with
+    replayed copies removed, as a new version of ``table_root``; the previous
+    copy stays in force until the new one is complete."""
+    from tierflow import storage
+    from tierflow.sources.landing import distinct_fetches
+    from tierflow.specs import LANDING_SCHEMA
+
+    version = (storage.latest_version(spark, table_root) or 0) + 1
+    storage.write_version(distinct_fetches(landing), table_root, version, ("fetch_date",))
+    return storage.read_version(spark, table_root, LANDING_SCHEMA, version)
+
+
+def landing_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """The landing table compacted into a fresh folder and read back."""
+    from tierflow import storage
+
+    return compact_landing(spark, _landing(spark, root), f"{storage.fresh_dir(spark, 'compact')}/landing")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for reports whose
+# result SQL states exactly; tests compare the queries above with them.
+USABLE_SQL = "status = 200 AND coalesce(json_valid(body) AND json_type(body) = 'ARRAY', false)"
+
+FAILED_FETCHES_SQL = f"""
+SELECT DISTINCT fetch_id, run_id, page, per_page, status, attempts, error,
+       CASE WHEN status IS NULL THEN 'no_response'
+            WHEN status <> 200 THEN 'http_error'
+            ELSE 'bad_body' END AS reason,
+       fetched_at
+FROM page_fetches
+WHERE NOT coalesce({USABLE_SQL}, false)
+"""
+
+LATENESS_PROFILE_SQL = """
+SELECT fetch_date, count(*) AS fetches,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(fetched_at) > 3600000000) AS late,
+       max(floor((epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000))::BIGINT AS max_delay_seconds,
+       count(*) FILTER (WHERE CAST(landed_at AT TIME ZONE 'UTC' AS DATE) > fetch_date) AS landed_after_next_day
+FROM (SELECT DISTINCT fetch_id, fetched_at, fetch_date, landed_at FROM page_fetches)
+GROUP BY fetch_date
+"""
+
+LATEST_LANDED_PAGES_SQL = f"""
+WITH u AS (
+  SELECT DISTINCT fetch_id, fetch_date, page, per_page, fetched_at,
+         CAST(json_array_length(body) AS INTEGER) AS record_count
+  FROM page_fetches WHERE {USABLE_SQL}
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY fetch_date, page, per_page
+                               ORDER BY fetched_at DESC, fetch_id DESC) AS rn,
+         count(*) OVER (PARTITION BY fetch_date, page, per_page) AS fetches
+  FROM u
+)
+SELECT fetch_date, page, per_page, fetch_id, fetched_at, record_count, fetches,
+       strftime(fetch_date, '%Y-%m-%d') || '_raw_breweries_page_' || printf('%09d', page) || '.json' AS page_name
+FROM r WHERE rn = 1
+"""
+
+TOP_REFETCHED_PAGES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY fetches DESC, page, per_page) AS INTEGER) AS fetch_rank,
+       page, per_page, fetches, usable
+FROM (SELECT page, per_page, count(*) AS fetches, count(*) FILTER (WHERE u) AS usable
+      FROM (SELECT DISTINCT fetch_id, page, per_page, {USABLE_SQL} AS u FROM page_fetches)
+      GROUP BY page, per_page)
+ORDER BY fetch_rank LIMIT 10
+"""
+
+SAME_DAY_REFETCH_SQL = f"""
+SELECT fetch_date, page, per_page, count(*) AS fetches, count(DISTINCT body) AS distinct_bodies,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       count(DISTINCT body) > 1 AS changed
+FROM (SELECT DISTINCT fetch_id, fetch_date, page, per_page, fetched_at, body
+      FROM page_fetches WHERE {USABLE_SQL})
+GROUP BY fetch_date, page, per_page HAVING count(*) >= 2
+"""

@@ -103,3 +103,21 @@ def runs_without_usable_pages(spark: SparkSession, root: str) -> DataFrame:
             "last_error",
         )
     )
+
+
+# Reference SQL (DuckDB) for the plan: list pages, or 1..ceil(total / size).
+PAGE_PLAN_SQL = """
+WITH r AS (
+  SELECT run_id, extract_all, pages, coalesce(per_page, 100) AS size,
+         CASE WHEN regexp_matches(trim(meta_total, ' \t\n\r'), '^[+-]?[0-9]+$')
+              THEN CAST(trim(meta_total, ' \t\n\r') AS BIGINT) END AS total
+  FROM fetch_runs
+)
+SELECT DISTINCT run_id, CAST(p AS INTEGER) AS page, size AS per_page
+FROM (SELECT run_id, size, unnest(pages) AS p FROM r WHERE NOT extract_all)
+WHERE p >= 1
+UNION ALL
+SELECT run_id, CAST(p AS INTEGER) AS page, size AS per_page
+FROM (SELECT run_id, size, unnest(range(1, CAST(ceil(total / size) AS BIGINT) + 1)) AS p
+      FROM r WHERE extract_all AND total >= 1 AND size >= 1)
+"""

@@ -141,3 +141,11 @@ def report_change_after_load(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("count_before").isNotNull(), F.col("brewery_type")).otherwise(F.col("a_type")).alias("Type"),
         cb.alias("count_before"), ca.alias("count_after"), (ca - cb).alias("delta"),
     )
+
+
+# Reference SQL (DuckDB) for the gold report over the stored table.
+GOLD_REPORT_SQL = """
+SELECT country AS Location, brewery_type AS Type, count(DISTINCT id) AS Total_Breweries
+FROM brewery_current GROUP BY country, brewery_type
+ORDER BY Location NULLS FIRST, Type NULLS FIRST
+"""

@@ -100,3 +100,18 @@ def catalog_table_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         status.alias("status"),
         F.when(status == "differs", differing).otherwise(empty).alias("differing_columns"),
     )
+
+
+# Reference SQL (DuckDB) for reports over the catalog.
+CATALOG_REPORT_SQL = """
+SELECT country AS Location, brewery_type AS Type, count(DISTINCT id) AS Total_Breweries
+FROM api_catalog GROUP BY country, brewery_type
+ORDER BY Location NULLS FIRST, Type NULLS FIRST
+"""
+
+COUNTRY_SPELLINGS_SQL = """
+SELECT canonical, list_sort(list(DISTINCT country)) AS spellings, count(*) AS records
+FROM (SELECT country, lower(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS canonical
+      FROM api_catalog WHERE country IS NOT NULL)
+GROUP BY canonical HAVING count(DISTINCT country) >= 2
+"""

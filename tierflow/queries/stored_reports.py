@@ -112,3 +112,24 @@ def partitioned_round_trip(spark: SparkSession, root: str) -> DataFrame:
     target = storage.fresh_dir(spark, "round-trip")
     storage.write_version(_stored(spark, root), target, 1, BREWERY_TABLE.partitions)
     return storage.read_version(spark, target, STORED_SCHEMA)
+
+
+# Reference SQL (DuckDB) for the exact grouped counts over the stored table.
+STATE_CITY_COUNTS_SQL = """
+SELECT country, state, city, count(DISTINCT id) AS total
+FROM brewery_current GROUP BY country, state, city
+ORDER BY country NULLS FIRST, state NULLS FIRST, city NULLS FIRST
+"""
+
+PARTITION_SIZES_SQL = """
+SELECT country, state, city, count(*) AS row_count, count(DISTINCT id) AS distinct_ids,
+       count(*) FILTER (WHERE id IS NULL) AS null_ids
+FROM brewery_current GROUP BY country, state, city
+"""
+
+TYPE_SHARE_SQL = """
+WITH t AS (SELECT country, brewery_type, count(DISTINCT id) AS ids FROM brewery_current GROUP BY ALL),
+     c AS (SELECT country, count(DISTINCT id) AS n FROM brewery_current GROUP BY ALL)
+SELECT t.country, t.brewery_type, t.ids, CASE WHEN c.n > 0 THEN t.ids / c.n END AS share
+FROM t JOIN c ON t.country IS NOT DISTINCT FROM c.country
+"""

@@ -35,7 +35,7 @@ def distinct_fetches(landing: DataFrame, columns: Sequence[str] | None = None) -
 
 def usable_condition(status: Column | str = "status", body: Column | str = "body") -> Column:
     s = F.col(status) if isinstance(status, str) else status
-    return (s == 200) & array_length(body).isNotNull()
+    return F.coalesce((s == 200) & array_length(body).isNotNull(), F.lit(False))
 
 
 def usable_fetches(landing: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
