@@ -132,3 +132,9 @@ def local_path(path: str) -> str:
 
 def is_local(path: str) -> bool:
     return urlparse(path).scheme in ("file", "") and os.path.isabs(local_path(path))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (and its folders)."""
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.create(jpath, True).close()

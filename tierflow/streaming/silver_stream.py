@@ -67,7 +67,7 @@ class DailySilverLoader:
     def _done_days(self, spark: SparkSession) -> set[dt.date]:
         done = set()
         for name in storage.list_dir(spark, self.done_root):
-            if name.startswith("day=") and storage.exists(spark, f"{self.done_root}/{name}/_SUCCESS"):
+            if name.startswith("day="):
                 done.add(_EPOCH + dt.timedelta(days=int(name.split("=", 1)[1])))
         return done
 
@@ -89,32 +89,34 @@ class DailySilverLoader:
     def apply_complete_days(self, spark: SparkSession) -> list[dt.date]:
         today = self.clock().astimezone(dt.timezone.utc).date()
         done = self._done_days(spark)
-        pending = sorted(d for d in self._staged_days(spark) - done if d < today)
         last_done = max(done) if done else None
-        applied = []
+        # Days landing after their day was applied are not applied (module note).
+        pending = sorted(
+            d for d in self._staged_days(spark) - done
+            if d < today and (last_done is None or d > last_done)
+        )
+        if not pending:
+            return []
+        staged = (
+            spark.read.option("basePath", self.staging)
+            .parquet(self.staging)
+            .where(F.col("batch_date").isin(pending))
+            .select("batch_date", *LANDING_COLUMNS)
+        )
+        loadable = {
+            r[0] for r in staged.where(usable_condition()).select("batch_date").distinct().collect()
+        }
         for day in pending:
-            if last_done is not None and day <= last_done:
-                continue  # landed after its day was applied; see the module note
-            rows = (
-                spark.read.option("basePath", self.staging)
-                .parquet(self.staging)
-                .where(F.col("batch_date") == F.lit(day))
-                .select(*LANDING_COLUMNS)
-            )
             current = self.table(spark)
-            if rows.where(usable_condition()).limit(1).count():
-                as_of = self.clock()
-                merged = load_once(current, rows, as_of)
+            if day in loadable:
+                rows = staged.where(F.col("batch_date") == F.lit(day)).select(*LANDING_COLUMNS)
+                merged = load_once(current, rows, self.clock())
                 storage.write_version(merged, self.table_root, _day_number(day), self.spec.partitions)
                 current = storage.read_version(spark, self.table_root, self.spec.schema, _day_number(day))
             if self.on_day is not None and current is not None:
                 self.on_day(day, current)
-            spark.createDataFrame([(day,)], "day date").write.mode("overwrite").parquet(
-                f"{self.done_root}/day={_day_number(day)}"
-            )
-            last_done = day
-            applied.append(day)
-        return applied
+            storage.touch(spark, f"{self.done_root}/day={_day_number(day)}")
+        return pending
 
 
 def run_daily_loads(
