@@ -42,11 +42,13 @@ class TextClassifier:
 def train_text_classifier(
     labelled: DataFrame, label: str, features: int = 1 << 12, smoothing: float = 0.1
 ) -> TextClassifier:
-    data = labelled.withColumn("_terms", name_tail_terms())
-    indexer = StringIndexer(inputCol=label, outputCol="_label", handleInvalid="skip").fit(data)
+    data = labelled.where(F.col(label).isNotNull()).withColumn("_terms", name_tail_terms())
+    # The label index is applied to training rows only, so prediction keeps
+    # rows whose label is missing.
+    indexer = StringIndexer(inputCol=label, outputCol="_label").fit(data)
+    data = indexer.transform(data)
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="_terms", outputCol="_features", numFeatures=features),
-        indexer,
         NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_index",
                    smoothing=smoothing, modelType="multinomial"),
         IndexToString(inputCol="_index", outputCol="_predicted", labels=indexer.labels),
