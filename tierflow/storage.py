@@ -91,23 +91,46 @@ def write_version(
     root: str,
     version: int,
     partitions: tuple[str, ...] = (),
-    files_per_partition_key: bool = True,
+    rows_per_file: int = 2_000_000,
 ) -> str:
     """Write ``df`` as version ``version`` of the table at ``root``.
 
-    Rows are clustered by the partition columns first (a rebalance, which
-    adaptive execution splits when one partition value is hot and coalesces
-    when values are small), so each storage partition gets few files.
-    Writing the same version again (a replay) overwrites that version only.
+    With partition columns, rows are laid out so each storage partition gets
+    few files: rows are counted per partition value, a value holding more
+    than ``rows_per_file`` rows is split into that many salt buckets (so a
+    hot value is written by several tasks instead of one), and the rows are
+    hash-partitioned by (partition columns, salt) over enough tasks.  The
+    input is persisted while it is counted and written; it is deterministic,
+    so a lost executor recomputes the same rows.  Writing the same version
+    again (a replay) overwrites that version only.
     """
+    from pyspark import StorageLevel
+    from pyspark.sql import functions as F
+
     path = version_path(root, version)
-    out = df
-    if partitions and files_per_partition_key:
-        out = df.hint("rebalance", *partitions)
-    writer = out.write.mode("overwrite")
-    if partitions:
-        writer = writer.partitionBy(*partitions)
-    writer.parquet(path)
+    if not partitions:
+        df.write.mode("overwrite").parquet(path)
+        return path
+    spark = df.sparkSession
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = cached.groupBy(*[F.col(c).alias(f"_size_{c}") for c in partitions]).agg(
+            F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_files")
+        )
+        files = sizes.agg(F.sum("_files")).first()[0] or 0
+        tasks = max(spark.sparkContext.defaultParallelism, int(files), 1)
+        cond = None
+        for c in partitions:
+            term = F.col(c).eqNullSafe(F.col(f"_size_{c}"))
+            cond = term if cond is None else cond & term
+        salted = cached.join(sizes, cond).select(
+            *df.columns,
+            F.pmod(F.xxhash64(*df.columns), F.col("_files")).alias("_salt"),
+        )
+        out = salted.repartition(tasks, *partitions, "_salt").drop("_salt")
+        out.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    finally:
+        cached.unpersist()
     return path
 
 
