@@ -130,3 +130,15 @@ def test_retry_rules():
     sleeps.clear()
     status, made, error, _ = request_with_retry(lambda r, a: (500, "{}"), {}, 3, 3.0, sleeps.append)
     assert (status, made, error) == (500, 3, "HTTP 500 after 3 attempts") and sleeps == [3.0, 3.0]
+
+
+def test_with_previous_splits_a_hot_key(spark):
+    from tierflow.operators.sequence import with_previous
+
+    # One key holds most rows; it is spread over many sorted partitions.
+    rows = [("hot", i, f"v{i // 3}") for i in range(500)] + [(f"k{i}", 0, "x") for i in range(50)]
+    df = spark.createDataFrame(rows, "k string, t int, v string").repartition(9)
+    got = {(r["k"], r["t"]): (r["has_prev"], r["prev_v"]) for r in with_previous(df, "k", ["t"], ["v"]).collect()}
+    assert got[("hot", 0)] == (False, None)
+    assert all(got[("hot", i)] == (True, f"v{(i - 1) // 3}") for i in range(1, 500))
+    assert all(got[(f"k{i}", 0)][0] is False for i in range(50))

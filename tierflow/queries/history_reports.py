@@ -7,10 +7,11 @@ not resolved here: every fetch is a sighting), ordered per id by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.functions.time import utc_month
+from tierflow.operators.sequence import with_previous
 from tierflow.sources import tables
 from tierflow.sources.landing import usable_records
 from tierflow.specs import RAW_FIELDS
@@ -30,16 +31,13 @@ def _sightings(spark: SparkSession, root: str, fields=RAW_FIELDS) -> DataFrame:
 def record_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Per id: sightings, distinct versions, changes between consecutive
     sightings, and first and last time seen."""
-    s = _sightings(spark, root)
-    rec = F.struct(*[F.col(f) for f in RAW_FIELDS])
-    w = Window.partitionBy("id").orderBy(*ORDER)
-    prev = F.lag(rec).over(w)
-    flagged = s.select("id", "fetched_at", rec.alias("_rec"),
-                       (prev.isNotNull() & ~prev.eqNullSafe(rec)).alias("_changed"))
+    s = _sightings(spark, root).withColumn("_rec", F.struct(*[F.col(f) for f in RAW_FIELDS]))
+    flagged = with_previous(s, "id", ORDER, ["_rec"])
+    changed = F.col("has_prev") & ~F.col("prev__rec").eqNullSafe(F.col("_rec"))
     return flagged.groupBy("id").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct("_rec").alias("versions"),
-        F.count_if("_changed").alias("changes"),
+        F.count_if(changed).alias("changes"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
     )
@@ -48,17 +46,11 @@ def record_change_history(spark: SparkSession, root: str) -> DataFrame:
 def brewery_type_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Counts of type changes between consecutive sightings of an id."""
     s = _sightings(spark, root, fields=("id", "brewery_type"))
-    w = Window.partitionBy("id").orderBy(*ORDER)
-    t = s.select(
-        "id",
-        F.lag("brewery_type").over(w).alias("from_type"),
-        F.col("brewery_type").alias("to_type"),
-        (F.row_number().over(w) > 1).alias("_has_prev"),
-    )
-    moved = t.where(F.col("_has_prev") & ~F.col("from_type").eqNullSafe(F.col("to_type")))
-    return moved.groupBy("from_type", "to_type").agg(
-        F.count(F.lit(1)).alias("transitions"), F.count_distinct("id").alias("ids")
-    )
+    t = with_previous(s, "id", ORDER, ["brewery_type"])
+    moved = t.where(F.col("has_prev") & ~F.col("prev_brewery_type").eqNullSafe(F.col("brewery_type")))
+    return moved.groupBy(
+        F.col("prev_brewery_type").alias("from_type"), F.col("brewery_type").alias("to_type")
+    ).agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("id").alias("ids"))
 
 
 def monthly_openings_closings(spark: SparkSession, root: str) -> DataFrame:
