@@ -51,6 +51,14 @@ def conform(records: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     return out
 
 
+def project(df: DataFrame, spec: TableSpec = BREWERY_TABLE) -> DataFrame:
+    """Keep the spec's columns in the spec's order; absent ones become typed nulls."""
+    cols = []
+    for f in spec.schema.fields:
+        cols.append(F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 def landed_batch(
     landing: DataFrame, as_of: dt.datetime, before: dt.datetime | None = None
 ) -> DataFrame:

@@ -149,3 +149,15 @@ SELECT country AS Location, brewery_type AS Type, count(DISTINCT id) AS Total_Br
 FROM brewery_current GROUP BY country, brewery_type
 ORDER BY Location NULLS FIRST, Type NULLS FIRST
 """
+
+
+def report_preview(spark: SparkSession, root: str, rows: int = 20) -> DataFrame:
+    """The first rows of the published gold view, read back through SQL, in
+    the view's order (the top of the sorted report)."""
+    from tierflow.operators.reports import preview
+
+    run_gold(spark, _stored(spark, root))
+    return preview(spark, "global_temp.breweries_location", rows).withColumnRenamed(
+        "Total Breweries", "Total_Breweries"
+    )
+
