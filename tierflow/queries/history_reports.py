@@ -19,13 +19,13 @@ from tierflow.specs import RAW_FIELDS
 ORDER = ("fetched_at", "fetch_id", "position")
 
 
-def sightings(landing: DataFrame, fields=RAW_FIELDS) -> DataFrame:
-    recs = usable_records(landing, keep=("fetch_id", "fetched_at"), fields=fields)
+def sightings(landing: DataFrame, fields=RAW_FIELDS, deduplicate: bool = True) -> DataFrame:
+    recs = usable_records(landing, keep=("fetch_id", "fetched_at"), fields=fields, deduplicate=deduplicate)
     return recs.where(F.col("id").isNotNull())
 
 
-def _sightings(spark: SparkSession, root: str, fields=RAW_FIELDS) -> DataFrame:
-    return sightings(tables.load(spark, root, "page_fetches"), fields)
+def _sightings(spark: SparkSession, root: str, fields=RAW_FIELDS, deduplicate: bool = True) -> DataFrame:
+    return sightings(tables.load(spark, root, "page_fetches"), fields, deduplicate)
 
 
 def record_change_history(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +45,9 @@ def record_change_history(spark: SparkSession, root: str) -> DataFrame:
 
 def brewery_type_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Counts of type changes between consecutive sightings of an id."""
-    s = _sightings(spark, root, fields=("id", "brewery_type"))
+    # A replayed copy sits next to its original with the same type, so it
+    # adds no transition; copies need not be removed first.
+    s = _sightings(spark, root, fields=("id", "brewery_type"), deduplicate=False)
     t = with_previous(s, "id", ORDER, ["brewery_type"])
     moved = t.where(F.col("has_prev") & ~F.col("prev_brewery_type").eqNullSafe(F.col("brewery_type")))
     return moved.groupBy(
@@ -56,7 +58,7 @@ def brewery_type_transitions(spark: SparkSession, root: str) -> DataFrame:
 def monthly_openings_closings(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC month: ids first seen, and ids first seen closed after having
     been seen open (with another non-null type)."""
-    s = _sightings(spark, root, fields=("id", "brewery_type"))
+    s = _sightings(spark, root, fields=("id", "brewery_type"), deduplicate=False)
     order = F.struct(*ORDER)
     s = s.withColumn("_o", order)
     first = s.groupBy("id").agg(F.min("_o").alias("_first"))
@@ -88,7 +90,7 @@ def monthly_openings_closings(spark: SparkSession, root: str) -> DataFrame:
 
 def unseen_stored_ids(spark: SparkSession, root: str) -> DataFrame:
     """Stored ids that no usable landed page mentions."""
-    seen = _sightings(spark, root, fields=("id",)).select("id").distinct()
+    seen = _sightings(spark, root, fields=("id",), deduplicate=False).select("id").distinct()
     stored = tables.load(spark, root, "brewery_current").where(F.col("id").isNotNull())
     return (
         stored.join(seen, "id", "left_anti")

@@ -73,7 +73,7 @@ def daily_landing_volume(spark: SparkSession, root: str) -> DataFrame:
         F.sum("body_chars").cast("long").alias("body_chars"),
     )
     ids = (
-        usable_records(landing, keep=("fetch_date",), fields=("id",))
+        usable_records(landing, keep=("fetch_date",), fields=("id",), deduplicate=False)
         .groupBy("fetch_date")
         .agg(F.count_distinct("id").alias("distinct_ids"))
     )
@@ -183,7 +183,8 @@ def null_id_records(spark: SparkSession, root: str) -> DataFrame:
 def daily_source_report(spark: SparkSession, root: str) -> DataFrame:
     """Distinct ids per country and type among records landed each fetch date."""
     recs = usable_records(
-        _landing(spark, root), keep=("fetch_date",), fields=("id", "country", "brewery_type")
+        _landing(spark, root), keep=("fetch_date",), fields=("id", "country", "brewery_type"),
+        deduplicate=False,
     )
     return recs.groupBy("fetch_date", "country", "brewery_type").agg(
         F.count_distinct("id").alias("ids")

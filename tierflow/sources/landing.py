@@ -80,9 +80,20 @@ def page_records(
 
 
 def usable_records(
-    landing: DataFrame, keep: Sequence[str] = ("fetch_id",), fields: Sequence[str] = RAW_FIELDS
+    landing: DataFrame,
+    keep: Sequence[str] = ("fetch_id",),
+    fields: Sequence[str] = RAW_FIELDS,
+    deduplicate: bool = True,
 ) -> DataFrame:
-    """Records of every distinct usable fetch (not resolved across refetches)."""
+    """Records of every distinct usable fetch (not resolved across refetches).
+
+    Reports that only take distinct values, minima or maxima of records are
+    not changed by a replayed copy of a fetch; they pass
+    ``deduplicate=False`` and skip the shuffle of whole bodies that removing
+    copies needs.
+    """
+    if not deduplicate:
+        return page_records(landing.where(usable_condition()), keep=keep, fields=fields)
     cols = list(dict.fromkeys([*keep, "fetch_id", "status", "body"]))
     return page_records(usable_fetches(landing, cols), keep=keep, fields=fields)
 
