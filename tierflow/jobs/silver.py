@@ -80,8 +80,13 @@ def landed_batch(
 
 def load_once(stored: DataFrame | None, landing: DataFrame, as_of: dt.datetime,
               before: dt.datetime | None = None) -> DataFrame:
-    """The table after one load of ``landing`` onto ``stored`` (or alone)."""
-    batch = landed_batch(landing, as_of, before)
+    """The table after one load of ``landing`` onto ``stored`` (or alone).
+
+    The batch is used twice by the upsert (its keys and its rows), so it is
+    materialised once with a reliable checkpoint, which also cuts the lineage
+    back to the landed pages.
+    """
+    batch = landed_batch(landing, as_of, before).checkpoint(eager=True)
     if stored is None:
         return batch
     return upsert(stored.select(*[f.name for f in STORED_SCHEMA.fields]), batch, BREWERY_TABLE.keys)
