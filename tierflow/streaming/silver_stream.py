@@ -71,9 +71,17 @@ class DailySilverLoader:
                 done.add(_EPOCH + dt.timedelta(days=int(name.split("=", 1)[1])))
         return done
 
-    def table(self, spark: SparkSession) -> DataFrame | None:
-        current = storage.read_version(spark, self.table_root, self.spec.schema)
-        return current if current is not None else self.base
+    def table(self, spark: SparkSession, upto: dt.date | None = None) -> DataFrame | None:
+        """The table after the last day marked done (or after ``upto``)."""
+        if upto is None:
+            done = self._done_days(spark)
+            if not done:
+                return self.base
+            upto = max(done)
+        versions = [v for v in storage.complete_versions(spark, self.table_root) if v <= _day_number(upto)]
+        if not versions:
+            return self.base
+        return storage.read_version(spark, self.table_root, self.spec.schema, versions[-1])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -87,6 +95,8 @@ class DailySilverLoader:
         self.apply_complete_days(spark)
 
     def apply_complete_days(self, spark: SparkSession) -> list[dt.date]:
+        from concurrent.futures import ThreadPoolExecutor
+
         today = self.clock().astimezone(dt.timezone.utc).date()
         done = self._done_days(spark)
         last_done = max(done) if done else None
@@ -106,16 +116,25 @@ class DailySilverLoader:
         loadable = {
             r[0] for r in staged.where(usable_condition()).select("batch_date").distinct().collect()
         }
-        for day in pending:
-            current = self.table(spark)
-            if day in loadable:
-                rows = staged.where(F.col("batch_date") == F.lit(day)).select(*LANDING_COLUMNS)
-                merged = load_once(current, rows, self.clock())
-                storage.write_version(merged, self.table_root, _day_number(day), self.spec.partitions)
-                current = storage.read_version(spark, self.table_root, self.spec.schema, _day_number(day))
-            if self.on_day is not None and current is not None:
-                self.on_day(day, current)
-            storage.touch(spark, f"{self.done_root}/day={_day_number(day)}")
+        current = self.table(spark)
+        writes = []
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for day in pending:
+                if day in loadable:
+                    rows = staged.where(F.col("batch_date") == F.lit(day)).select(*LANDING_COLUMNS)
+                    current = load_once(current, rows, self.clock()).checkpoint(eager=True)
+                    writes.append((day, pool.submit(
+                        storage.write_version, current, self.table_root, _day_number(day),
+                        self.spec.partitions,
+                    )))
+                else:
+                    writes.append((day, None))
+                if self.on_day is not None and current is not None:
+                    self.on_day(day, current)
+            for day, future in writes:
+                if future is not None:
+                    future.result()
+                storage.touch(spark, f"{self.done_root}/day={_day_number(day)}")
         return pending
 
 
