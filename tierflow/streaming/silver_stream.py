@@ -5,12 +5,18 @@ the UTC date of ``landed_at`` (``staging/batch=<id>/batch_date=<day>``;
 rewriting it on replay is harmless).  A landing day is complete once the
 clock has passed its end, since ``landed_at`` is the append time.  Complete
 days that were not applied yet are applied in ascending order: the day's
-rows go through one silver load onto the table left by the previous day,
-written as version ``v=<day number>`` partitioned by location, and the day is
-marked done.  A replayed or restarted batch finds its days done and skips
-them, so each day is applied exactly once and the final table does not
-depend on where a run stopped.  Rows that land for a day already applied
-are reported and not applied.
+rows go through one silver load onto the table left by the previous day.
+Between days the table is kept as a reliable checkpoint (a few files in the
+shared checkpoint folder), not as a partitioned table, since a partitioned
+write costs one file per location and day.  After the last pending day the
+table is written once as version ``v=<day number>``, partitioned by
+location, and the days are marked done.  A day is done when it is marked or
+when a complete version of a later or equal day exists, so a run stopped
+between the write and the marks does not apply a day twice; a run stopped
+before the write applies its days again from the previous version.  Each day
+is therefore applied exactly once and the final table does not depend on
+where a run stopped.  Rows that land for a day already applied are reported
+and not applied.
 """
 
 from __future__ import annotations
@@ -71,9 +77,20 @@ class DailySilverLoader:
                 done.add(_EPOCH + dt.timedelta(days=int(name.split("=", 1)[1])))
         return done
 
+    def _last_done(self, spark: SparkSession) -> dt.date | None:
+        marked = self._done_days(spark)
+        written = storage.latest_version(spark, self.table_root)
+        days = list(marked) + ([_EPOCH + dt.timedelta(days=written)] if written is not None else [])
+        return max(days) if days else None
+
     def table(self, spark: SparkSession) -> DataFrame | None:
         current = storage.read_version(spark, self.table_root, self.spec.schema)
-        return current if current is not None else self.base
+        if current is not None:
+            return current
+        if self.base is None:
+            return None
+        # Stored as the partitioned table stores it: "" in a partition column reads back as null.
+        return self.base.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in self.spec.partitions})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -89,7 +106,7 @@ class DailySilverLoader:
     def apply_complete_days(self, spark: SparkSession) -> list[dt.date]:
         today = self.clock().astimezone(dt.timezone.utc).date()
         done = self._done_days(spark)
-        last_done = max(done) if done else None
+        last_done = self._last_done(spark)
         # Days landing after their day was applied are not applied (module note).
         pending = sorted(
             d for d in self._staged_days(spark) - done
@@ -106,15 +123,24 @@ class DailySilverLoader:
         loadable = {
             r[0] for r in staged.where(usable_condition()).select("batch_date").distinct().collect()
         }
+        current = self.table(spark)
+        # The upsert unions two inputs, so its partitions add up day after day;
+        # the chain keeps the width the table was read with (no shuffle).
+        width = spark.sparkContext.defaultParallelism
+        if current is not None:
+            width = max(width, current.rdd.getNumPartitions())
+        last_loaded = None
         for day in pending:
-            current = self.table(spark)
             if day in loadable:
                 rows = staged.where(F.col("batch_date") == F.lit(day)).select(*LANDING_COLUMNS)
-                merged = load_once(current, rows, self.clock())
-                storage.write_version(merged, self.table_root, _day_number(day), self.spec.partitions)
-                current = storage.read_version(spark, self.table_root, self.spec.schema, _day_number(day))
+                # Reliable checkpoint: the next day reads it, and the lineage stops here.
+                current = load_once(current, rows, self.clock()).coalesce(width).checkpoint(eager=True)
+                last_loaded = day
             if self.on_day is not None and current is not None:
                 self.on_day(day, current)
+        if last_loaded is not None:
+            storage.write_version(current, self.table_root, _day_number(last_loaded), self.spec.partitions)
+        for day in pending:
             storage.touch(spark, f"{self.done_root}/day={_day_number(day)}")
         return pending
 
