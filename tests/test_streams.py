@@ -160,6 +160,34 @@ def test_daily_loads_stop_and_restart(spark, odd, tmp_path):
     assert bag(again, cols) == bag_of(final, cols)
 
 
+def test_daily_loads_skip_days_a_written_version_covers(spark, odd, tmp_path):
+    """A run that wrote the table but stopped before marking its days done:
+    the rerun must not apply those days again (they would get a new load time)."""
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    inbox = tmp_path / "landing"
+    inbox.mkdir()
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    for p in _split_landing(odd, staged, 2)[:1]:
+        (inbox / p.split("/")[-1]).write_bytes(open(p, "rb").read())
+    base = tables.load(spark, odd, "brewery_current")
+    work = tmp_path / "work"
+    first = run_daily_loads(spark, str(inbox), base, str(work))
+    cols = list(brute.RAW_FIELDS) + ["ingest_timestamp"]
+    before = bag(first.select(*cols), cols)
+    # Same table and staged batches, but no day marks and no stream progress.
+    stopped = tmp_path / "stopped"
+    shutil.copytree(work / "table", stopped / "table")
+    shutil.copytree(work / "staging", stopped / "staging")
+    again = run_daily_loads(spark, str(inbox), base, str(stopped))
+    assert bag(again.select(*cols), cols) == before
+    assert again.where(F.col("ingest_timestamp").isNull()).count() == first.where(
+        F.col("ingest_timestamp").isNull()).count()
+
+
 def test_compaction_is_idempotent(spark, odd, tmp_path):
     once = lr.compact_landing(spark, tables.load(spark, odd, "page_fetches"), str(tmp_path / "a"))
     twice = lr.compact_landing(spark, once, str(tmp_path / "b"))
