@@ -5,11 +5,12 @@ the UTC date of ``landed_at`` (``staging/batch=<id>/batch_date=<day>``;
 rewriting it on replay is harmless).  A landing day is complete once the
 clock has passed its end, since ``landed_at`` is the append time.  Complete
 days that were not applied yet are applied in ascending order: the day's
-rows go through one silver load onto the table left by the previous day.
-Between days the table is kept as a reliable checkpoint (a few files in the
-shared checkpoint folder), not as a partitioned table, since a partitioned
-write costs one file per location and day.  After the last pending day the
-table is written once as version ``v=<day number>``, partitioned by
+rows go through one silver load onto the changes left by the previous day
+(keyed replacement composes, so the table after several days is one upsert
+of their accumulated changes).  Between days only the changes are kept, as a
+reliable checkpoint in the shared checkpoint folder; the stored table is not
+rewritten per day.  After the last pending day the table and the changes are
+combined and written once as version ``v=<day number>``, partitioned by
 location, and the days are marked done.  A day is done when it is marked or
 when a complete version of a later or equal day exists, so a run stopped
 between the write and the marks does not apply a day twice; a run stopped
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from tierflow import storage
 from tierflow.functions.time import utc_date
 from tierflow.jobs.silver import load_once
+from tierflow.operators.upsert import upsert
 from tierflow.sources.landing import usable_condition
 from tierflow.specs import BREWERY_TABLE, LANDING_COLUMNS, TableSpec
 from tierflow.streaming.runner import landing_stream, run_available_now
@@ -92,6 +94,11 @@ class DailySilverLoader:
         # Stored as the partitioned table stores it: "" in a partition column reads back as null.
         return self.base.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in self.spec.partitions})
 
+    def _apply(self, table: DataFrame | None, changes: DataFrame | None) -> DataFrame | None:
+        if changes is None or table is None:
+            return changes if table is None else table
+        return upsert(table.select(*[f.name for f in self.spec.schema.fields]), changes, self.spec.keys)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         (
@@ -124,22 +131,32 @@ class DailySilverLoader:
             r[0] for r in staged.where(usable_condition()).select("batch_date").distinct().collect()
         }
         current = self.table(spark)
-        # The upsert unions two inputs, so its partitions add up day after day;
-        # the chain keeps the width the table was read with (no shuffle).
-        width = spark.sparkContext.defaultParallelism
-        if current is not None:
-            width = max(width, current.rdd.getNumPartitions())
+        # Keyed replacement composes: loading A then B onto a table equals
+        # loading once the changes "A replaced by B".  So the days carry only
+        # their accumulated changes (as large as the landed rows, not the
+        # table), each kept as a reliable checkpoint, and the table itself is
+        # combined and written once.  The upsert unions its inputs, so the
+        # changes are coalesced back to the shuffle width (no shuffle).
+        width = max(
+            spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions")),
+        )
+        changes = None
         last_loaded = None
         for day in pending:
             if day in loadable:
                 rows = staged.where(F.col("batch_date") == F.lit(day)).select(*LANDING_COLUMNS)
-                # Reliable checkpoint: the next day reads it, and the lineage stops here.
-                current = load_once(current, rows, self.clock()).coalesce(width).checkpoint(eager=True)
+                changes = load_once(changes, rows, self.clock()).coalesce(width).checkpoint(eager=True)
                 last_loaded = day
-            if self.on_day is not None and current is not None:
-                self.on_day(day, current)
+            if self.on_day is not None:
+                table = self._apply(current, changes)
+                if table is not None:
+                    self.on_day(day, table)
         if last_loaded is not None:
-            storage.write_version(current, self.table_root, _day_number(last_loaded), self.spec.partitions)
+            storage.write_version(
+                self._apply(current, changes), self.table_root, _day_number(last_loaded),
+                self.spec.partitions,
+            )
         for day in pending:
             storage.touch(spark, f"{self.done_root}/day={_day_number(day)}")
         return pending
