@@ -137,9 +137,10 @@ class DailySilverLoader:
         # table), each kept as a reliable checkpoint, and the table itself is
         # combined and written once.  The upsert unions its inputs, so the
         # changes are coalesced back to the shuffle width (no shuffle).
+        shuffle_width = str(spark.conf.get("spark.sql.shuffle.partitions", "0"))
         width = max(
             spark.sparkContext.defaultParallelism,
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
+            int(shuffle_width) if shuffle_width.isdigit() else 0,
         )
         changes = None
         last_loaded = None
