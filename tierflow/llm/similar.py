@@ -22,9 +22,10 @@ _MAP_BITS = 26
 
 def candidate_buckets(buckets: DataFrame) -> DataFrame:
     """``buckets`` (bucket, item) without those of a single item, each item ranked
-    in its bucket by how many candidates it has in all."""
+    in its bucket by how many candidates it has in all.  Rows may repeat."""
     inside = Window.partitionBy("bucket")
-    shared = stored(buckets.withColumn("size", F.count(F.lit(1)).over(inside)).where("size > 1"), "buckets")
+    once = buckets.repartition("bucket").dropDuplicates(["bucket", "item"])  # one shuffle for both steps
+    shared = stored(once.withColumn("size", F.count(F.lit(1)).over(inside)).where("size > 1"), "buckets")
     reach = shared.groupBy("item").agg(F.sum("size").alias("reach"))
     ranked = shared.join(reach, "item").withColumn(
         "rank", F.row_number().over(inside.orderBy(F.desc("reach"), "item")) - 1
