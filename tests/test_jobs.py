@@ -4,11 +4,16 @@ import os
 from pyspark.sql import functions as F
 
 from tests import brute
+from tierflow import storage
+from tierflow.functions.json_text import array_length
 from tierflow.jobs.silver import project
+from tierflow.plans.pages import plan_pages
 from tierflow.queries import silver_reports as sr
-from tierflow.sources.fetch import fetch_total
+from tierflow.queries.request_reports import next_requests
+from tierflow.sources.fetch import fetch_pages, fetch_total
 from tierflow.sources.inbox import scan_json_pages
 from tierflow.sources import tables
+from tierflow.sources.landing import page_records
 from tierflow.specs import BREWERY_TABLE, LOCATION_REPORT
 
 
@@ -45,3 +50,63 @@ def test_scan_json_pages_skips_subfolders_and_bad_files(spark, odd, tmp_path):
     want = sum(len(brute.records(r)) for r in rows)
     assert got.count() == want
     assert got.where(F.col("id") == "hidden").count() == 0
+
+
+#: A page made up for the tests: a repeated key, number text, nested values, and
+#: a string that looks like an object.
+ODD_PAGE = (
+    '[{"id":"ok","latitude":35.0},{"id":"d","x":1,"x":2,"city":{"b":1,"a":[2]}},'
+    '"{\\"id\\":\\"text\\"}",7,null,{}]'
+)
+
+
+def test_page_records_keep_odd_elements_apart(spark):
+    pages = spark.createDataFrame([(1, ODD_PAGE)], "fetch_id long, body string")
+    got = [(r["position"], r["id"], r["latitude"], r["city"]) for r in page_records(pages).orderBy("position").collect()]
+    assert got == [(1, "ok", "35.0", None), (2, "d", None, '{"b":1,"a":[2]}'), (6, None, None, None)]
+
+
+def test_text_after_the_array_makes_a_bad_body(spark):
+    bodies = ["[1, 2]", " [] ", "[1] more", "[1],[2]", '{"id": 1}', "[1", None]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "n int, body string")
+    assert [r[0] for r in df.orderBy("n").select(array_length("body")).collect()] == [2, 0] + [None] * 5
+
+
+def test_a_huge_total_only_spoils_its_own_request(spark):
+    df = spark.createDataFrame(
+        [(1, True, None, 100, "999999999999"), (2, True, None, 10, "25"), (3, False, [3, 3, 1], 10, None),
+         (4, True, None, 1, "20001")],
+        "run_id long, extract_all boolean, pages array<int>, per_page int, meta_total string",
+    )
+    got = {r["run_id"]: (r["n"], r["last"]) for r in plan_pages(df).groupBy("run_id").agg(
+        F.count_distinct("page").alias("n"), F.max("page").alias("last")).collect()}
+    assert got == {2: (3, 3), 3: (2, 3), 4: (20001, 20001)}
+
+
+def test_missing_pages_can_be_planned_again(spark):
+    missing = spark.createDataFrame([(7, 2, 50), (7, 4, 50)], "run_id long, page int, per_page int")
+    assert {tuple(r) for r in plan_pages(next_requests(missing)).collect()} == {(7, 2, 50), (7, 4, 50)}
+
+
+def test_any_error_of_a_page_is_its_own(spark):
+    """A transport made up for the test: page 2 breaks off in an unusual way."""
+    def transport(row, attempt):
+        if row["page"] == 2:
+            raise ValueError("cut off")
+        return 200, "[]"
+
+    pages = spark.range(1, 41).select(F.col("id").cast("int").alias("page")).coalesce(1)
+    fetched = fetch_pages(pages, transport, attempts=1, delay_seconds=0).withColumn("task", F.spark_partition_id())
+    rows = fetched.collect()
+    assert [r["error"] for r in rows if r["page"] == 2] == ["ValueError: cut off"]
+    assert sum(r["status"] == 200 for r in rows) == 39 and len({r["task"] for r in rows}) > 1
+
+
+def test_table_write_takes_few_tasks_for_many_partitions(spark, tmp_path):
+    df = spark.range(900).select(F.col("id"), (F.col("id") % 300).cast("string").alias("city"))
+    path = storage.write_version(df, str(tmp_path / "few"), 1, ("city",))
+    files = {f.split("part-")[1].split("-")[0] for f in spark.read.parquet(path).inputFiles()}
+    assert len(files) <= spark.sparkContext.defaultParallelism
+    path = storage.write_version(df.withColumn("city", F.lit("a")), str(tmp_path / "hot"), 1, ("city",), rows_per_file=100)
+    back = spark.read.parquet(path)
+    assert back.count() == 900 and len(back.inputFiles()) > 1

@@ -34,7 +34,8 @@ def test_dedupe_stream_restarts_without_reemitting(spark, odd, tmp_path):
     inbox.mkdir()
     staged = tmp_path / "staged"
     staged.mkdir()
-    paths = _split_landing(odd, staged, 3)
+    first, second, third = _split_landing(odd, staged, 3)
+    paths = [third, first, second]  # older files come last
     out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
     for p in paths:
         (inbox / p.split("/")[-1]).write_bytes(open(p, "rb").read())
@@ -160,8 +161,23 @@ def test_daily_loads_stop_and_restart(spark, odd, tmp_path):
     assert bag(again, cols) == bag_of(final, cols)
 
 
+def test_daily_loads_do_not_depend_on_files(spark, odd, tmp_path):
+    """Days that are split over files, and older files that come second."""
+    inbox, staged = tmp_path / "landing", tmp_path / "staged"
+    inbox.mkdir()
+    staged.mkdir()
+    base = tables.load(spark, odd, "brewery_current")
+    first, second, third = _split_landing(odd, staged, 3)
+    for p in (first, third, second):
+        (inbox / p.split("/")[-1]).write_bytes(open(p, "rb").read())
+        got = run_daily_loads(spark, str(inbox), base, str(tmp_path / "work"))
+    final, _ = _daily_brute(odd)
+    cols = list(brute.RAW_FIELDS)
+    assert bag(got, cols) == bag_of(final, cols)
+
+
 def test_daily_loads_skip_days_a_written_version_covers(spark, odd, tmp_path):
-    """A run that wrote the table but stopped before marking its days done:
+    """A run that wrote the table but stopped before its batch was committed:
     the rerun must not apply those days again (they would get a new load time)."""
     import shutil
 
@@ -178,10 +194,11 @@ def test_daily_loads_skip_days_a_written_version_covers(spark, odd, tmp_path):
     first = run_daily_loads(spark, str(inbox), base, str(work))
     cols = list(brute.RAW_FIELDS) + ["ingest_timestamp"]
     before = bag(first.select(*cols), cols)
-    # Same table and staged batches, but no day marks and no stream progress.
+    # Same table, staged batches and loads, but no stream progress.
     stopped = tmp_path / "stopped"
     shutil.copytree(work / "table", stopped / "table")
     shutil.copytree(work / "staging", stopped / "staging")
+    shutil.copytree(work / "loads", stopped / "loads")
     again = run_daily_loads(spark, str(inbox), base, str(stopped))
     assert bag(again.select(*cols), cols) == before
     assert again.where(F.col("ingest_timestamp").isNull()).count() == first.where(

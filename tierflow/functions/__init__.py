@@ -5,7 +5,7 @@ from tierflow.functions.json_text import (
     array_length,
     is_json_array,
     object_elements,
-    parsed_elements,
+    object_texts,
 )
 from tierflow.functions.keys import canonical_text, host_key, name_key, phone_key, strip_space
 from tierflow.functions.naming import page_file_name
@@ -21,7 +21,7 @@ __all__ = [
     "name_key",
     "object_elements",
     "page_file_name",
-    "parsed_elements",
+    "object_texts",
     "phone_key",
     "strip_space",
     "utc_date",

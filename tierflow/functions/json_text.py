@@ -1,9 +1,9 @@
 """Reading page bodies: JSON arrays of flat records, kept as raw text.
 
-A body is usable when it is a JSON array (``[]`` included).  Its elements are
-parsed once into Spark's VARIANT type; object elements become records whose
-fields are text: a JSON string as is, any other JSON value as its compact JSON
-text, and null or an absent key as null.  Unknown keys are ignored.
+A body is usable when it is a JSON array (``[]`` included) with nothing after
+it.  Its object elements become records whose fields are text: a JSON string as
+is, any other JSON value as its compact JSON text, and null or an absent key as
+null.  Unknown keys are ignored, and of a repeated key one value is taken.
 """
 
 from __future__ import annotations
@@ -19,7 +19,10 @@ from tierflow.specs import RAW_FIELDS
 
 def array_length(body: Column | str) -> Column:
     """Number of elements of a JSON-array body; null for anything else."""
-    return F.json_array_length(F.col(body) if isinstance(body, str) else body)
+    b = F.col(body) if isinstance(body, str) else body
+    # Text after the array would make the outer array invalid or longer.
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
+    return F.when(alone, F.json_array_length(b))
 
 
 def is_json_array(body: Column | str) -> Column:
@@ -31,10 +34,16 @@ def _record_type(fields: Sequence[str]) -> str:
     return schema.simpleString()
 
 
-def parsed_elements(body: Column | str) -> Column:
-    """The body's elements as an array of VARIANT values (null if not an array)."""
+def object_texts(body: Column | str) -> Column:
+    """The JSON text of each element of the body that is an object, null for the
+    other elements (null if the body is not an array)."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_variant_get(F.try_parse_json(b), "$", "array<variant>")
+    texts = F.from_json(b, "array<string>")
+    # An element that is a string holding "{..." would look like an object, so a
+    # second reading puts a space before such text.
+    spaced = F.from_json(F.regexp_replace(b, r'([\[,]\s*)"\{', '$1" {'), "array<string>")
+    marks = F.when(b.contains('"{'), spaced).otherwise(texts)
+    return F.zip_with(texts, marks, lambda text, mark: F.when(mark.startswith("{"), text))
 
 
 def object_elements(
@@ -50,13 +59,13 @@ def object_elements(
     element; null and non-object elements give no row.  ``keep`` columns of the
     page are carried along.
     """
-    exploded = pages.select(
-        *keep, F.posexplode(parsed_elements(body)).alias("_pos", "_elem")
+    exploded = pages.select(*keep, F.posexplode(object_texts(body)).alias("_pos", "_text")).where(
+        F.col("_text").isNotNull()
     )
-    record = F.try_variant_get("_elem", "$", _record_type(fields))
+    record = F.from_json("_text", _record_type(fields))
     cols = [*keep, (F.col("_pos") + 1).alias("position"), record.alias("_rec")]
     if with_variant:
-        cols.append("_elem")
+        cols.append(F.try_parse_json("_text").alias("_elem"))
     out = exploded.select(*cols).where(F.col("_rec").isNotNull())
     extra = ["_elem"] if with_variant else []
     return out.select(*keep, "position", *[F.col("_rec")[f].alias(f) for f in fields], *extra)
@@ -64,9 +73,4 @@ def object_elements(
 
 def object_count(body: Column | str) -> Column:
     """Number of object elements of a JSON-array body (null if not an array)."""
-    return F.size(
-        F.filter(
-            parsed_elements(body),
-            lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNotNull(),
-        )
-    )
+    return F.size(F.filter(object_texts(body), lambda text: text.isNotNull()))

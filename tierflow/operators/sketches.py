@@ -2,21 +2,16 @@
 
 Distinct counts use the HLL sketch aggregate, whose small-cardinality modes
 count exactly and whose error is about 1.6% at ``lg_k`` 12.  Heavy hitters use
-mergeable Misra-Gries summaries: each partition keeps at most ``capacity``
-counters in one pass over Arrow batches, the partition summaries are merged
-by summing counters per key.  A counter
-underestimates its key by at most N / (capacity + 1), so every key heavier
-than that is kept.
+the frequent-items sketch behind ``approx_top_k``; both merge across tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 
 def approx_distinct(col: Column | str, lg_k: int = 12) -> Column:
@@ -24,49 +19,14 @@ def approx_distinct(col: Column | str, lg_k: int = 12) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
 
 
-def _reduce(counts: dict, capacity: int) -> dict:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count."""
-    if len(counts) <= capacity:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return {k: v - cut for k, v in counts.items() if v > cut}
-
-
-def heavy_hitters(
-    df: DataFrame, keys: Sequence[str], capacity: int = 1000
-) -> DataFrame:
-    """Approximate row counts of the heaviest key combinations.
-
-    Returns (keys..., approx_count), at most ``capacity`` rows per input
-    partition.  Null key values are kept as values of their own.
-    """
-    from tierflow.session import ship_by_value
-
-    ship_by_value()
-    keys = list(keys)
-    fields = [df.schema[k] for k in keys]
-    out_schema = StructType(fields + [StructField("_count", LongType())])
-    null_tag = "\u0000null"
-
-    def summarise(batches):
-        summary: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = pdf.fillna(null_tag).value_counts(subset=keys, dropna=False)
-            for key, n in counts.items():
-                key = key if isinstance(key, tuple) else (key,)
-                summary[key] = summary.get(key, 0) + int(n)
-            summary = _reduce(summary, capacity)
-        if not summary:
-            return
-        rows = [
-            [None if v == null_tag else v for v in key] + [n] for key, n in summary.items()
-        ]
-        yield pd.DataFrame(rows, columns=keys + ["_count"])
-
-    partial = df.select(*keys).mapInPandas(summarise, out_schema)
-    # Summing the partition summaries keeps every counter's underestimate
-    # within N / (capacity + 1); the merged table holds at most ``capacity``
-    # rows per input partition.
-    return partial.groupBy(*keys).agg(F.sum("_count").cast("long").alias("approx_count"))
+def heavy_hitters(df: DataFrame, keys: Sequence[str], top: int = 1000, tracked: int = 10_000) -> DataFrame:
+    """Approximate row counts of the ``top`` heaviest key combinations, with the
+    number of all rows: (keys..., approx_count, rows).  Null is a value of its own."""
+    item = F.to_json(F.struct(*keys)).alias("item")
+    found = df.select(item).agg(
+        F.expr(f"approx_top_k(item, {top}, {tracked})").alias("found"), F.count(F.lit(1)).alias("rows")
+    )
+    key_type = StructType([df.schema[k] for k in keys])
+    return found.select("rows", F.inline("found")).select(
+        F.from_json("item", key_type).alias("key"), F.col("count").alias("approx_count"), "rows"
+    ).select("key.*", "approx_count", "rows")

@@ -100,13 +100,13 @@ def top_refetched_pages(spark: SparkSession, root: str, top: int = 10) -> DataFr
 
 def body_size_by_page_size(spark: SparkSession, root: str) -> DataFrame:
     """Per page size: pages, empty pages, record counts and body length."""
-    m = fetch_metrics(_landing(spark, root), objects=True, chars=True).where("usable")
+    m = fetch_metrics(_landing(spark, root), chars=True).where("usable")
     return m.groupBy("per_page").agg(
         F.count(F.lit(1)).alias("pages"),
         F.count_if(F.col("elements") == 0).alias("empty_pages"),
-        F.min("objects").cast("int").alias("min_records"),
-        F.max("objects").cast("int").alias("max_records"),
-        F.avg("objects").alias("avg_records"),
+        F.min("elements").cast("int").alias("min_records"),
+        F.max("elements").cast("int").alias("max_records"),
+        F.avg("elements").alias("avg_records"),
         F.avg("body_chars").alias("avg_body_chars"),
     )
 
@@ -238,7 +238,7 @@ def compact_landing(spark: SparkSession, landing: DataFrame, table_root: str) ->
     from tierflow.specs import LANDING_SCHEMA
 
     version = (storage.latest_version(spark, table_root) or 0) + 1
-    storage.write_version(distinct_fetches(landing), table_root, version, ("fetch_date",))
+    storage.write_version(distinct_fetches(landing), table_root, version, ("fetch_date",), rows_per_file=100_000)
     return storage.read_version(spark, table_root, LANDING_SCHEMA, version)
 
 

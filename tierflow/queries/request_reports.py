@@ -82,6 +82,7 @@ def next_requests(missing: DataFrame) -> DataFrame:
     return missing.groupBy("run_id", "per_page").agg(
         F.lit(False).alias("extract_all"),
         F.array_sort(F.collect_set("page")).alias("pages"),
+        F.lit(None).cast("string").alias("meta_total"),
     )
 
 

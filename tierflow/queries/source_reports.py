@@ -59,12 +59,10 @@ def approx_top_cities(
     spark: SparkSession, root: str, top: int = 20, min_share: float = 0.005
 ) -> DataFrame:
     """The heaviest (country, city) locations by record count, from one
-    bounded-memory pass of mergeable heavy-hitter summaries."""
-    df = _catalog(spark, root).select("country", "city")
-    rows = df.count()
-    hh = heavy_hitters(df, ["country", "city"], capacity=1000)
+    bounded-memory pass."""
+    found = heavy_hitters(_catalog(spark, root), ["country", "city"])
     return (
-        hh.where(F.col("approx_count") >= F.lit(min_share * rows))
+        found.where(F.col("approx_count") >= min_share * F.col("rows"))
         .orderBy(F.col("approx_count").desc(), F.col("country").asc_nulls_first(), F.col("city").asc_nulls_first())
         .limit(top)
         .select("country", "city", F.col("approx_count").alias("approx_records"))

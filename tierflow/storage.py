@@ -95,42 +95,36 @@ def write_version(
 ) -> str:
     """Write ``df`` as version ``version`` of the table at ``root``.
 
-    With partition columns, rows are laid out so each storage partition gets
-    few files: rows are counted per partition value, a value holding more
-    than ``rows_per_file`` rows is split into that many salt buckets (so a
-    hot value is written by several tasks instead of one), and the rows are
-    hash-partitioned by (partition columns, salt) over enough tasks.  The
-    input is persisted while it is counted and written; it is deterministic,
-    so a lost executor recomputes the same rows.  Writing the same version
-    again (a replay) overwrites that version only.
+    With partition columns, rows are hash-partitioned by them over as many tasks
+    as the row count asks for, so a task writes many small storage partitions
+    and each of them gets one file.  A partition value holding more than
+    ``rows_per_file`` rows is split over several tasks and files; there are at
+    most as many such values as tasks, so their list is broadcast.  ``df`` is
+    read twice, the first time for its partition columns only.  Writing the same
+    version again (a replay) overwrites that version only.
     """
-    from pyspark import StorageLevel
     from pyspark.sql import functions as F
 
     path = version_path(root, version)
     if not partitions:
         df.write.mode("overwrite").parquet(path)
         return path
-    spark = df.sparkSession
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sizes = cached.groupBy(*[F.col(c).alias(f"_size_{c}") for c in partitions]).agg(
-            F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_files")
-        )
-        files = sizes.agg(F.sum("_files")).first()[0] or 0
-        tasks = max(spark.sparkContext.defaultParallelism, int(files), 1)
-        cond = None
+    sizes = df.groupBy(*[F.col(c).alias(f"_size_{c}") for c in partitions]).agg(F.count(F.lit(1)).alias("_rows"))
+    total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-(total or 0) // rows_per_file))
+    if (largest or 0) > rows_per_file:
+        large = sizes.where(F.col("_rows") > rows_per_file)
+        same = F.lit(True)
         for c in partitions:
-            term = F.col(c).eqNullSafe(F.col(f"_size_{c}"))
-            cond = term if cond is None else cond & term
-        salted = cached.join(sizes, cond).select(
-            *df.columns,
-            F.pmod(F.xxhash64(*df.columns), F.col("_files")).alias("_salt"),
+            same = same & F.col(c).eqNullSafe(F.col(f"_size_{c}"))
+        files = F.coalesce(F.ceil(F.col("_rows") / rows_per_file), F.lit(1))
+        salted = df.join(F.broadcast(large), same, "left").select(
+            *df.columns, F.pmod(F.xxhash64(*df.columns), files).alias("_salt")
         )
-        out = salted.repartition(tasks, *partitions, "_salt").drop("_salt")
-        out.write.mode("overwrite").partitionBy(*partitions).parquet(path)
-    finally:
-        cached.unpersist()
+        df = salted.repartition(tasks, *partitions, "_salt").drop("_salt")
+    else:
+        df = df.repartition(tasks, *partitions)
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
     return path
 
 

@@ -1,9 +1,9 @@
 """Streams over landed pages: de-duplication, monitors and running state.
 
-Rows appended twice by a replay are identical, including ``landed_at``, so
-``dropDuplicatesWithinWatermark`` on (fetch_id) with a watermark on
-``landed_at`` removes them with state that expires; the de-duplicated stream
-is written once to a file sink and feeds the monitors downstream.
+Rows appended twice by a replay are identical.  Each micro-batch passes on the
+fetches that no earlier batch has written, however late they land; copies share
+their fetch date, so only the batch's dates of the output are looked at.  The
+de-duplicated table feeds the monitors downstream.
 """
 
 from __future__ import annotations
@@ -20,31 +20,40 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tierflow import storage
 from tierflow.functions.json_text import array_length, object_count, object_elements
 from tierflow.functions.time import utc_date
 from tierflow.sources.landing import usable_condition
-from tierflow.specs import LANDING_SCHEMA
+from tierflow.specs import LANDING_COLUMNS, LANDING_SCHEMA
 from tierflow.streaming.runner import (
-    append_to,
     changelog_to,
     landing_stream,
     read_changelog,
     read_snapshot,
+    run_available_now,
     snapshot_to,
 )
 
 
-def dedupe_landings(
-    spark: SparkSession, source: str, out: str, checkpoint: str, lateness: str = "1 hour"
-) -> DataFrame:
+def dedupe_landings(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     """Pass on each landed fetch once; returns the de-duplicated table."""
-    stream = (
-        landing_stream(spark, source)
-        .withWatermark("landed_at", lateness)
-        .dropDuplicatesWithinWatermark(["fetch_id"])
-    )
-    append_to(stream, out, checkpoint)
-    return spark.read.schema(LANDING_SCHEMA).parquet(out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        new = batch.dropDuplicates(["fetch_id"])
+        # A replayed batch is written again, so its own folder does not count.
+        earlier = [f"{out}/{name}" for name in storage.list_dir(session, out) if name != f"batch={batch_id}"]
+        if earlier:
+            dates = [r[0] for r in batch.select("fetch_date").distinct().collect()]
+            seen = session.read.schema(LANDING_SCHEMA).option("basePath", out).parquet(*earlier)
+            seen = seen.where(F.col("fetch_date").isin(dates)).select("fetch_date", "fetch_id")
+            new = new.join(seen, ["fetch_date", "fetch_id"], "left_anti")
+        new.select(*LANDING_COLUMNS).write.mode("overwrite").partitionBy("fetch_date").parquet(f"{out}/batch={batch_id}")
+
+    run_available_now(landing_stream(spark, source).writeStream.foreachBatch(write), checkpoint)
+    if not storage.list_dir(spark, out):
+        return spark.createDataFrame([], LANDING_SCHEMA)
+    return spark.read.schema(LANDING_SCHEMA).parquet(out).select(*LANDING_COLUMNS)
 
 
 HOURLY_SCHEMA = StructType([

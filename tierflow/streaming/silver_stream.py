@@ -10,14 +10,15 @@ rows go through one silver load onto the changes left by the previous day
 of their accumulated changes).  Between days only the changes are kept, as a
 reliable checkpoint in the shared checkpoint folder; the stored table is not
 rewritten per day.  After the last pending day the table and the changes are
-combined and written once as version ``v=<day number>``, partitioned by
-location, and the days are marked done.  A day is done when it is marked or
-when a complete version of a later or equal day exists, so a run stopped
-between the write and the marks does not apply a day twice; a run stopped
-before the write applies its days again from the previous version.  Each day
-is therefore applied exactly once and the final table does not depend on
-where a run stopped.  Rows that land for a day already applied are reported
-and not applied.
+combined and written once as a new version, partitioned by location.
+
+Loads are numbered.  Before a load writes its version it lists the staged
+(batch, day) folders that it applies; they count as applied once that version is
+complete, so a stopped run neither skips a folder nor applies it twice.  A file
+can bring rows for a day that was applied before.  The load then starts from the
+newest version that holds only earlier days, with all their rows, and applies
+every staged day from there again, so the later day still wins.  The final table
+does not depend on how rows were spread over files or on where a run stopped.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ from tierflow.specs import BREWERY_TABLE, LANDING_COLUMNS, TableSpec
 from tierflow.streaming.runner import landing_stream, run_available_now
 
 _EPOCH = dt.date(1970, 1, 1)
+#: A version's number is its load's number times this, plus its last day's number.
+_DAYS = 100_000
 
 DayHook = Callable[[dt.date, DataFrame], None]
 
@@ -59,36 +62,56 @@ class DailySilverLoader:
         self.base = base
         self.table_root = f"{work}/table"
         self.staging = f"{work}/staging"
-        self.done_root = f"{work}/done"
+        self.loads_root = f"{work}/loads"
         self.spec = spec
         self.on_day = on_day
         self.clock = clock
 
-    def _staged_days(self, spark: SparkSession) -> set[dt.date]:
-        days = set()
+    def _staged(self, spark: SparkSession) -> set[tuple[str, int]]:
+        """(batch folder, day number) of everything staged."""
+        found = set()
         for b in storage.list_dir(spark, self.staging):
             for d in storage.list_dir(spark, f"{self.staging}/{b}"):
                 if d.startswith("batch_date="):
-                    days.add(dt.date.fromisoformat(d.split("=", 1)[1]))
-        return days
-
-    def _done_days(self, spark: SparkSession) -> set[dt.date]:
-        done = set()
-        for name in storage.list_dir(spark, self.done_root):
-            if name.startswith("day="):
-                done.add(_EPOCH + dt.timedelta(days=int(name.split("=", 1)[1])))
-        return done
-
-    def _last_done(self, spark: SparkSession) -> dt.date | None:
-        marked = self._done_days(spark)
-        written = storage.latest_version(spark, self.table_root)
-        days = list(marked) + ([_EPOCH + dt.timedelta(days=written)] if written is not None else [])
-        return max(days) if days else None
+                    found.add((b, _day_number(dt.date.fromisoformat(d.split("=", 1)[1]))))
+        return found
+
+    def _loads(self, spark: SparkSession) -> tuple[dict[tuple[str, int], int], int]:
+        """The complete load that first applied each folder, and the last load
+        number in use."""
+        complete = {v // _DAYS for v in storage.complete_versions(spark, self.table_root)}
+        applied: dict[tuple[str, int], int] = {}
+        last = max(complete, default=0)
+        for name in storage.list_dir(spark, self.loads_root):
+            load = int(name.removeprefix("load="))
+            last = max(last, load)
+            for folder in storage.list_dir(spark, f"{self.loads_root}/{name}"):
+                if folder == "nothing-usable":
+                    complete.add(load)
+            if load in complete:
+                for folder in storage.list_dir(spark, f"{self.loads_root}/{name}"):
+                    if "@" in folder:
+                        batch, day = folder.rsplit("@", 1)
+                        key = (batch, int(day))
+                        applied[key] = min(load, applied.get(key, load))
+        return applied, last
+
+    def _start(self, spark: SparkSession, first_day: int, applied: dict[tuple[str, int], int]) -> int | None:
+        """The newest version that holds only days before ``first_day`` and every
+        row applied so far for them."""
+        for version in reversed(storage.complete_versions(spark, self.table_root)):
+            load, day = divmod(version, _DAYS)
+            if day < first_day and all(at <= load for (_, d), at in applied.items() if d <= day):
+                return version
+        return None
 
     def table(self, spark: SparkSession) -> DataFrame | None:
-        current = storage.read_version(spark, self.table_root, self.spec.schema)
-        if current is not None:
-            return current
+        """The table as the last load left it."""
+        return self._table_at(spark, storage.latest_version(spark, self.table_root))
+
+    def _table_at(self, spark: SparkSession, version: int | None) -> DataFrame | None:
+        if version is not None:
+            return storage.read_version(spark, self.table_root, self.spec.schema, version)
         if self.base is None:
             return None
         # Stored as the partitioned table stores it: "" in a partition column reads back as null.
@@ -111,16 +134,18 @@ class DailySilverLoader:
         self.apply_complete_days(spark)
 
     def apply_complete_days(self, spark: SparkSession) -> list[dt.date]:
-        today = self.clock().astimezone(dt.timezone.utc).date()
-        done = self._done_days(spark)
-        last_done = self._last_done(spark)
-        # Days landing after their day was applied are not applied (module note).
-        pending = sorted(
-            d for d in self._staged_days(spark) - done
-            if d < today and (last_done is None or d > last_done)
-        )
-        if not pending:
+        today = _day_number(self.clock().astimezone(dt.timezone.utc).date())
+        complete = {(b, day) for b, day in self._staged(spark) if day < today}
+        applied, last_load = self._loads(spark)
+        new = complete - applied.keys()
+        if not new:
             return []
+        start = self._start(spark, min(day for _, day in new), applied)
+        after = -1 if start is None else start % _DAYS
+        pending = sorted({_EPOCH + dt.timedelta(days=day) for _, day in complete if day > after})
+        load = last_load + 1
+        for b, day in new:
+            storage.touch(spark, f"{self.loads_root}/load={load}/{b}@{day}")
         staged = (
             spark.read.option("basePath", self.staging)
             .parquet(self.staging)
@@ -130,7 +155,7 @@ class DailySilverLoader:
         loadable = {
             r[0] for r in staged.where(usable_condition()).select("batch_date").distinct().collect()
         }
-        current = self.table(spark)
+        current = self._table_at(spark, start)
         # Keyed replacement composes: loading A then B onto a table equals
         # loading once the changes "A replaced by B".  So the days carry only
         # their accumulated changes (as large as the landed rows, not the
@@ -153,13 +178,13 @@ class DailySilverLoader:
                 table = self._apply(current, changes)
                 if table is not None:
                     self.on_day(day, table)
-        if last_loaded is not None:
+        if last_loaded is None:
+            storage.touch(spark, f"{self.loads_root}/load={load}/nothing-usable")
+        else:
             storage.write_version(
-                self._apply(current, changes), self.table_root, _day_number(last_loaded),
+                self._apply(current, changes), self.table_root, load * _DAYS + _day_number(last_loaded),
                 self.spec.partitions,
             )
-        for day in pending:
-            storage.touch(spark, f"{self.done_root}/day={_day_number(day)}")
         return pending
 
 
