@@ -1,6 +1,7 @@
 import datetime as dt
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -162,18 +163,26 @@ def test_daily_loads_stop_and_restart(spark, odd, tmp_path):
 
 
 def test_daily_loads_do_not_depend_on_files(spark, odd, tmp_path):
-    """Days that are split over files, and older files that come second."""
-    inbox, staged = tmp_path / "landing", tmp_path / "staged"
+    """A day that is split over two files, and an older file that comes last."""
+    rows = pq.read_table(f"{odd}/page_fetches.parquet").sort_by("landed_at")
+    days = np.array([brute.utc(t).date() for t in rows["landed_at"].to_pylist()])
+    one, two, three = np.unique(days)[:3]
+    middle = np.flatnonzero(days == two)
+    half = middle[len(middle) // 2]
+    files = [(days == one) | ((days == two) & (np.arange(len(days)) < half)), days == three,
+             (days == two) & (np.arange(len(days)) >= half)]
+    inbox = tmp_path / "landing"
     inbox.mkdir()
-    staged.mkdir()
     base = tables.load(spark, odd, "brewery_current")
-    first, second, third = _split_landing(odd, staged, 3)
-    for p in (first, third, second):
-        (inbox / p.split("/")[-1]).write_bytes(open(p, "rb").read())
+    for n, part in enumerate(files):
+        pq.write_table(rows.filter(pa.array(part)), inbox / f"part-{n}.parquet")
         got = run_daily_loads(spark, str(inbox), base, str(tmp_path / "work"))
-    final, _ = _daily_brute(odd)
+    want = brute.rows(odd, "brewery_current")
+    for day in (one, two, three):
+        landed = rows.filter(pa.array(days == day)).to_pylist()
+        want = brute.merged(want, brute.silver_batch(landed))
     cols = list(brute.RAW_FIELDS)
-    assert bag(got, cols) == bag_of(final, cols)
+    assert bag(got, cols) == bag_of(want, cols)
 
 
 def test_daily_loads_skip_days_a_written_version_covers(spark, odd, tmp_path):
