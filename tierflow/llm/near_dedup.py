@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm.similar import candidate_buckets, key_map, may_hold, similar_classes
+from tierflow.llm.similar import candidate_buckets, key_map, may_hold, share_parts, similar_classes
 from tierflow.llm.tables import map_batches, stored, table
 from tierflow.llm.textblocks import Block, blocks, mix64, repeated
 
@@ -166,7 +166,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     buckets = items.select("item", F.explode("bands").alias("bucket")).where("item is not null")
     candidates = candidate_buckets(buckets)
     bags = stored(bags_of(docs, candidates.select("item").distinct()), "bags")
-    classes = similar_classes(candidates, bags, least)
+    classes = similar_classes(candidates, bags.withColumnRenamed("parts", "content"), share_parts(least))
     named = items.select("bag", "check", "item").join(classes, "item", "left")
     return sketches.join(named, ["bag", "check"]).select(
         "doc_id", F.coalesce("class", "item").alias("class_id")

@@ -10,8 +10,10 @@ of one text cost one comparison each, and no link is given up.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm.tables import stored
@@ -54,13 +56,24 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
-def similar_classes(candidates: DataFrame, items: DataFrame, least: float) -> DataFrame:
+def share_parts(least: float) -> Callable[[Column, Column], Column]:
+    """Arrays without repeats are similar if they share ``least`` of all their parts."""
+
+    def alike(ours: Column, theirs: Column) -> Column:
+        n, m, shared = F.size(ours), F.size(theirs), F.size(F.array_intersect(ours, theirs))
+        return (F.least(n, m) >= least * F.greatest(n, m)) & (shared >= least * (n + m - shared))
+
+    return alike
+
+
+def similar_classes(
+    candidates: DataFrame, items: DataFrame, alike: Callable[[Column, Column], Column]
+) -> DataFrame:
     """(item, class) for every item that is similar to another one; the class is
     its least item.
 
     ``candidates`` comes from :func:`candidate_buckets`; ``items`` holds for each
-    candidate its ``parts``, an array without repeats.  Two items are similar if
-    they share ``least`` of all their parts.
+    candidate the ``content`` by which ``alike`` compares two of them.
     """
     links = None
     first, last = 0, 1
@@ -75,15 +88,14 @@ def similar_classes(candidates: DataFrame, items: DataFrame, least: float) -> Da
             .select("leader", "item")
             .distinct()
         )
-        ours = items.select("item", F.col("parts").alias("ours"))
-        theirs = items.select(F.col("item").alias("leader"), F.col("parts").alias("theirs"))
-        n, m = F.size("ours"), F.size("theirs")
-        shared = F.size(F.array_intersect("ours", "theirs"))
+        ours = items.select("item", F.col("content").alias("ours"))
+        theirs = items.select(F.col("item").alias("leader"), F.col("content").alias("theirs"))
+        # Stored first, so that the few pairs of later rounds are known to be few.
         found = stored(
-            pairs.join(ours, "item")
+            stored(pairs, "pairs")
+            .join(ours, "item")
             .join(theirs, "leader")
-            .where(F.least(n, m) >= least * F.greatest(n, m))
-            .where(shared >= least * (n + m - shared))
+            .where(alike(F.col("ours"), F.col("theirs")))
             .select("leader", "item"),
             "links",
         )
