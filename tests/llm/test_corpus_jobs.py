@@ -221,6 +221,16 @@ def test_near_duplicates_match_all_pairs(docs, empty, texts):
     assert near_dedup.near_duplicate_classes(empty).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark, texts):
+    """Null and repeated doc_ids neither lose a text nor keep a copy."""
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[0]), (7, texts[1]), (8, texts[3])]
+    df = spark.createDataFrame([(*r, n) for n, r in enumerate(rows)], "doc_id long, text string, extra int")
+    kept = near_dedup.keep_one_of_each(df)
+    assert kept.columns == df.columns
+    want = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (8, texts[3])]
+    assert sorted((r[:2] for r in kept.collect()), key=str) == sorted(want, key=str)
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     hashes = rng.integers(0, 2**63, 200).astype(np.uint64)

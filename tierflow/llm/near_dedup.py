@@ -16,6 +16,9 @@ Equal bags are one item from the start.  Other candidates share four registers
 in one of 16 bands (99.98 % of pairs at similarity 0.8 do) and are then compared
 by their whole bags.  A text of fewer than five words has all its words as its
 one shingle; all texts without a word, nulls included, are equal.
+
+Documents are told apart by doc_id and text together, so a doc_id may repeat or
+be null.  The least doc_id of a class stays; null loses to any other.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.llm.similar import candidate_buckets, key_map, may_hold, share_parts, similar_classes
-from tierflow.llm.tables import map_batches, stored, table
+from tierflow.llm.tables import document_key, map_batches, stored, table
 from tierflow.llm.textblocks import Block, blocks, mix64, repeated
 
 SHINGLE_WORDS = 5
@@ -101,7 +104,7 @@ def _sum_by_row(rows: np.ndarray, values: np.ndarray, texts: int) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, two hashes of its bag, and its band keys."""
+    """Per document: doc_id, key, two hashes of its bag, and its band keys."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         one, two, bands = [], [], []
@@ -116,17 +119,18 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
+                batch.column("document"),
                 pa.array(np.concatenate(one)),
                 pa.array(np.concatenate(two)),
                 pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(bands))),
             ],
-            names=["doc_id", "bag", "check", "bands"],
+            names=["doc_id", "document", "bag", "check", "bands"],
         )
 
     return map_batches(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"),
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_key().alias("document"), "text"),
         work,
-        "doc_id long, bag long, check long, bands array<long>",
+        "doc_id long, document long, bag long, check long, bands array<long>",
     )
 
 
@@ -136,8 +140,7 @@ def bags_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     bits = key_map(wanted, "item")
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = batch.column("doc_id").fill_null(0).to_numpy()
-        batch = batch.filter(pa.array(may_hold(bits, ids)))
+        batch = batch.filter(pa.array(may_hold(bits, batch.column("document").to_numpy())))
         items, parts = [], []
         for first, block in blocks(batch.column("text")):
             rows, hashes, counts = shingle_bag(block)
@@ -146,37 +149,51 @@ def bags_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             every = mix64(hashes[at] + nth.astype(np.uint64) * _STEP).view(np.int64)
             order = np.argsort(rows[at], kind="stable")
             ends = np.cumsum(np.bincount(rows[at], minlength=block.rows))
-            items.append(batch.column("doc_id").slice(first, block.rows))
+            items.append(batch.column("document").slice(first, block.rows))
             parts.append(pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(every[order])))
         if not items:
             return pa.RecordBatch.from_arrays([pa.array([], pa.int64()), pa.array([], pa.list_(pa.int64()))], names=["item", "parts"])
         return pa.RecordBatch.from_arrays([pa.concat_arrays(items), pa.concat_arrays(parts)], names=["item", "parts"])
 
-    found = map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), work, "item long, parts array<long>")
+    found = map_batches(docs.select(document_key().alias("document"), "text"), work, "item long, parts array<long>")
     return found.join(wanted, "item", "left_semi").dropDuplicates(["item"])
 
 
-def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """One row per document: doc_id and class_id, the least doc_id of its class.
-    A document without near duplicates is a class of its own."""
+def _who_stays(docs: DataFrame, least: float) -> DataFrame:
+    """One row per document: doc_id, key, and ``stays`` (doc_id and document) for
+    the one that stays of its class."""
     sketches = stored(sketch_documents(docs), "sketches")
+    spot = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document")
     items = stored(
-        sketches.groupBy("bag", "check").agg(F.min("doc_id").alias("item"), F.any_value("bands").alias("bands")), "bags"
+        sketches.groupBy("bag", "check")
+        .agg(F.min(spot).alias("first"), F.any_value("bands").alias("bands"))
+        .withColumn("item", F.col("first.document")),
+        "bags",
     )
-    buckets = items.select("item", F.explode("bands").alias("bucket")).where("item is not null")
-    candidates = candidate_buckets(buckets)
+    candidates = candidate_buckets(items.select("item", F.explode("bands").alias("bucket")))
     bags = stored(bags_of(docs, candidates.select("item").distinct()), "bags")
     classes = similar_classes(candidates, bags.withColumnRenamed("parts", "content"), share_parts(least))
-    named = items.select("bag", "check", "item").join(classes, "item", "left")
-    return sketches.join(named, ["bag", "check"]).select(
-        "doc_id", F.coalesce("class", "item").alias("class_id")
-    )
+    linked = items.select("item", "first").join(classes, "item")
+    stays = linked.groupBy("class").agg(F.min("first").alias("stays"))
+    linked = linked.join(stays, "class").select("item", "stays")
+    named = items.select("bag", "check", "item", "first").join(linked, "item", "left")
+    return sketches.join(named, ["bag", "check"]).select("doc_id", "document", F.coalesce("stays", "first").alias("stays"))
+
+
+def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """One row per document: doc_id and class_id, the least doc_id of its class.
+    A document without near duplicates is a class of its own."""
+    return _who_stays(docs, least).select("doc_id", F.col("stays.doc_id").alias("class_id"))
 
 
 def keep_one_of_each(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the least of its class."""
-    kept = near_duplicate_classes(docs, least).where("doc_id = class_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    """One row of ``docs`` for each class."""
+    kept = _who_stays(docs, least).where("document = stays.document").groupBy(F.col("document").alias("_kept"))
+    kept = stored(kept.agg((F.count(F.lit(1)) > 1).alias("_repeats")), "kept")
+    # Only rows that repeat both doc_id and text have to meet.
+    once = docs.join(kept.where("not _repeats"), document_key() == F.col("_kept"), "left_semi")
+    repeats = docs.join(kept.where("_repeats"), document_key() == F.col("_kept")).dropDuplicates(["_kept"])
+    return once.unionByName(repeats.select(*docs.columns))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def document_key() -> Column:
+    """A 64-bit key for a document, the same for rows that repeat doc_id and text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def map_batches(
     df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
