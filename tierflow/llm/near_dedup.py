@@ -6,15 +6,17 @@ more: the sum of the smaller counts over the sum of the larger ones.
 
 Signatures follow BagMinHash.  Every shingle owns a Poisson process over time
 and weight, cut into strips of doubling weight, so a count of n takes about
-log2(n) of them.  Points whose weight is within the count fall into one of 64
+log2(n) of them.  Points whose weight is within the count fall into one of 256
 registers, and each register keeps its earliest point.  Points are drawn in
 order of time and only while they can still be the earliest, so the usual
 shingle needs one or two.  The chance that two texts agree in a register is
 their weighted similarity.
 
 Equal bags are one item from the start.  Other candidates share four registers
-in one of 16 bands (99.98 % of pairs at similarity 0.8 do) and are then compared
-by their whole bags.  A text of fewer than five words has all its words as its
+in one of 16 bands (99.98 % of pairs at similarity 0.8 do).  Texts around one long
+passage do so too, so a pair must also agree in about as many of all registers as
+similar texts would (99.99 % of pairs at 0.8 do), judged by four bits of each.
+What is left is compared by whole bags.  A text of fewer than five words has all its words as its
 one shingle; all texts without a word, nulls included, are equal.
 
 Documents are told apart by doc_id and text together, so a doc_id may repeat or
@@ -23,9 +25,13 @@ be null.  The least doc_id of a class stays; null loses to any other.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.llm.similar import candidate_buckets, key_map, may_hold, share_parts, similar_classes
@@ -35,7 +41,8 @@ from tierflow.llm.textblocks import Block, blocks, mix64, repeated
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 16, 4
-REGISTERS = BANDS * BAND_SIZE
+REGISTERS = 256
+OUTLINE_BITS = 4
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -76,7 +83,9 @@ def bag_signatures(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray, tex
     state = mix64(hashes[at] + strip.astype(np.uint64) * _STEP)
     time = np.zeros(len(at))
     earliest = np.full(texts * REGISTERS, np.inf)
+    drawn = 0
     while len(row):
+        drawn += 1
         state = mix64(state + _STEP)
         time = time - np.log1p(-((state >> np.uint64(11)) * 2.0**-53)) / width
         place = mix64(state ^ _STEP)
@@ -84,6 +93,8 @@ def bag_signatures(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray, tex
         level = np.where(width > 1, width, 0) + 1 + ((place >> np.uint64(8)) % width.astype(np.uint64)).astype(np.int64)
         within = level <= count
         np.minimum.at(earliest, (row * REGISTERS + register)[within], time[within])
+        if drawn > 16 and drawn % 16:  # a few late points do no harm, and only short texts need so many
+            continue
         latest = earliest.reshape(texts, REGISTERS).max(axis=1)
         go_on = time < latest[row]
         row, count, state, time, width = (x[go_on] for x in (row, count, state, time, width))
@@ -91,12 +102,37 @@ def bag_signatures(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray, tex
 
 
 def _bands(signature: np.ndarray) -> np.ndarray:
+    signature = signature[:, : BANDS * BAND_SIZE]
     keys = np.zeros((len(signature), BANDS), np.uint64)
     for k in range(BAND_SIZE):
         keys = mix64(keys + signature[:, k::BAND_SIZE] + np.uint64(k + 1))
     return mix64(keys + np.arange(BANDS, dtype=np.uint64) * _STEP).view(np.int64)
 
 
+def outlines(signature: np.ndarray) -> np.ndarray:
+    """Some bits of every register: for each bit, 64 registers to a number."""
+    mixed = mix64(signature.ravel()).reshape(signature.shape)
+    bits = [(mixed >> np.uint64(k)) & np.uint64(1) for k in range(OUTLINE_BITS)]
+    return np.packbits(np.stack(bits, axis=1).astype(np.uint8), axis=2).reshape(len(signature), -1).view(np.int64)
+
+
+def agree_in_outline(least: float) -> Callable[[Column, Column], Column]:
+    """Whether no more registers differ than do between texts of similarity
+    ``least``, plus four standard deviations."""
+    differ = (1 - least) * (1 - 0.5**OUTLINE_BITS)
+    most = REGISTERS * differ + 4 * math.sqrt(REGISTERS * differ * (1 - differ))
+    words = REGISTERS // 64
+
+    def may_be_alike(ours: Column, theirs: Column) -> Column:
+        differing = [
+            F.bit_count(reduce(Column.bitwiseOR, [ours[k].bitwiseXOR(theirs[k]) for k in range(word, words * OUTLINE_BITS, words)]))
+            for word in range(words)
+        ]
+        return reduce(Column.__add__, differing) <= most
+
+    return may_be_alike
+
+
 def _sum_by_row(rows: np.ndarray, values: np.ndarray, texts: int) -> np.ndarray:
     total = np.zeros(texts, np.uint64)
     np.add.at(total, rows, values)
@@ -104,33 +140,35 @@ def _sum_by_row(rows: np.ndarray, values: np.ndarray, texts: int) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, key, two hashes of its bag, and its band keys."""
+    """Per document: doc_id, key, two hashes of its bag, its band keys and its outline."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        one, two, bands = [], [], []
+        one, two, bands, outline = [], [], [], []
         for _, block in blocks(batch.column("text")):
             rows, hashes, counts = shingle_bag(block)
-            keys = _bands(bag_signatures(rows, hashes, counts, block.rows))
+            signature = bag_signatures(rows, hashes, counts, block.rows)
             each = mix64(hashes + counts.astype(np.uint64))
             one.append(_sum_by_row(rows, each, block.rows))
             two.append(_sum_by_row(rows, mix64(each ^ _STEP), block.rows))
-            bands.append(keys.ravel())
-        offsets = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * BANDS)
+            bands.append(_bands(signature).ravel())
+            outline.append(outlines(signature).ravel())
+        ends = np.arange(len(batch) + 1, dtype=np.int32)
         return pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 batch.column("document"),
                 pa.array(np.concatenate(one)),
                 pa.array(np.concatenate(two)),
-                pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(bands))),
+                pa.ListArray.from_arrays(pa.array(ends * BANDS), pa.array(np.concatenate(bands))),
+                pa.ListArray.from_arrays(pa.array(ends * (REGISTERS * OUTLINE_BITS // 64)), pa.array(np.concatenate(outline))),
             ],
-            names=["doc_id", "document", "bag", "check", "bands"],
+            names=["doc_id", "document", "bag", "check", "bands", "outline"],
         )
 
     return map_batches(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_key().alias("document"), "text"),
         work,
-        "doc_id long, document long, bag long, check long, bands array<long>",
+        "doc_id long, document long, bag long, check long, bands array<long>, outline array<long>",
     )
 
 
@@ -166,13 +204,14 @@ def _who_stays(docs: DataFrame, least: float) -> DataFrame:
     spot = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document")
     items = stored(
         sketches.groupBy("bag", "check")
-        .agg(F.min(spot).alias("first"), F.any_value("bands").alias("bands"))
+        .agg(F.min(spot).alias("first"), F.any_value("bands").alias("bands"), F.any_value("outline").alias("outline"))
         .withColumn("item", F.col("first.document")),
         "bags",
     )
-    candidates = candidate_buckets(items.select("item", F.explode("bands").alias("bucket")))
+    candidates = candidate_buckets(items.select("item", "outline", F.explode("bands").alias("bucket")))
     bags = stored(bags_of(docs, candidates.select("item").distinct()), "bags")
-    classes = similar_classes(candidates, bags.withColumnRenamed("parts", "content"), share_parts(least))
+    content = bags.withColumnRenamed("parts", "content")
+    classes = similar_classes(candidates, content, share_parts(least), agree_in_outline(least))
     linked = items.select("item", "first").join(classes, "item")
     stays = linked.groupBy("class").agg(F.min("first").alias("stays"))
     linked = linked.join(stays, "class").select("item", "stays")

@@ -6,6 +6,10 @@ compared with the others, and whatever is similar joins its class.  Only buckets
 that still hold several classes go on, with more leaders each time, until every
 two candidates are in one class or have been compared.  So thousands of copies
 of one text cost one comparison each, and no link is given up.
+
+Items that only share a long passage can be candidates by the million.  Buckets may
+carry a small outline of each item, by which such pairs are told apart before any
+content moves.
 """
 
 from __future__ import annotations
@@ -24,7 +28,8 @@ _MAP_BITS = 26
 
 def candidate_buckets(buckets: DataFrame) -> DataFrame:
     """``buckets`` (bucket, item) without those of a single item, each item ranked
-    in its bucket by how many candidates it has in all.  Rows may repeat."""
+    in its bucket by how many candidates it has in all.  Rows may repeat; further
+    columns belong to the item and are kept."""
     inside = Window.partitionBy("bucket")
     once = buckets.repartition("bucket").dropDuplicates(["bucket", "item"])  # one shuffle for both steps
     shared = stored(once.withColumn("size", F.count(F.lit(1)).over(inside)).where("size > 1"), "buckets")
@@ -32,7 +37,7 @@ def candidate_buckets(buckets: DataFrame) -> DataFrame:
     ranked = shared.join(reach, "item").withColumn(
         "rank", F.row_number().over(inside.orderBy(F.desc("reach"), "item")) - 1
     )
-    return stored(ranked.select("bucket", "item", "rank"), "buckets")
+    return stored(ranked.select(*buckets.columns, "rank"), "buckets")
 
 
 def key_map(keys: DataFrame, column: str) -> np.ndarray:
@@ -67,24 +72,34 @@ def share_parts(least: float) -> Callable[[Column, Column], Column]:
 
 
 def similar_classes(
-    candidates: DataFrame, items: DataFrame, alike: Callable[[Column, Column], Column]
+    candidates: DataFrame,
+    items: DataFrame,
+    alike: Callable[[Column, Column], Column],
+    may_be_alike: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """(item, class) for every item that is similar to another one; the class is
     its least item.
 
     ``candidates`` comes from :func:`candidate_buckets`; ``items`` holds for each
-    candidate the ``content`` by which ``alike`` compares two of them.
+    candidate the ``content`` by which ``alike`` compares two of them.  With
+    ``may_be_alike``, candidates have a column ``outline``, and only pairs whose
+    outlines pass it are compared.
     """
+    outlines = [c for c in candidates.columns if c == "outline"]
     links = None
     first, last = 0, 1
     open_ = candidates.withColumn("class", F.col("item"))
     while True:
         leaders = open_.where(F.col("rank").between(first, last - 1)).select(
-            "bucket", F.col("item").alias("leader"), F.col("rank").alias("above"), F.col("class").alias("its")
+            "bucket", F.col("item").alias("leader"), F.col("rank").alias("above"), F.col("class").alias("its"),
+            *[F.col(c).alias("its_outline") for c in outlines],
         )
+        unlinked = (F.col("rank") > F.col("above")) & (F.col("class") != F.col("its"))
+        if may_be_alike is not None:
+            unlinked = unlinked & may_be_alike(F.col("outline"), F.col("its_outline"))
         pairs = (
             open_.join(leaders, "bucket")
-            .where((F.col("rank") > F.col("above")) & (F.col("class") != F.col("its")))
+            .where(unlinked)
             .select("leader", "item")
             .distinct()
         )
@@ -112,7 +127,7 @@ def similar_classes(
             .withColumn("several", F.min("class").over(inside) != F.max("class").over(inside))
             .withColumn("most", F.max("rank").over(inside))
             .where(F.col("several") & (F.col("most") > last))
-            .select("bucket", "item", "rank", "class"),
+            .select(*candidates.columns, "class"),
             "buckets",
         )
         if open_.isEmpty():
