@@ -22,7 +22,6 @@ from tierflow.sources.landing import (
     latest_per_page,
     page_records,
     usable_condition,
-    usable_fetches,
 )
 from tierflow.operators.upsert import newest_per_key, upsert
 from tierflow.specs import (
@@ -66,8 +65,8 @@ def landed_batch(
     plus every null-id record, in the stored schema."""
     if before is not None:
         landing = landing.where(F.col("fetched_at") < F.lit(before).cast("timestamp"))
-    usable = usable_fetches(landing)
-    pages = latest_per_page(usable, carry=("body",))
+    # Replayed copies of a fetch need no removal first: one fetch per page stays anyway.
+    pages = latest_per_page(landing.where(usable_condition()), carry=("body",))
     records = page_records(pages, keep=("fetch_id", "fetched_at"))
     typed = conform(records).withColumn(LOAD_TIME, F.lit(as_of).cast("timestamp"))
     newest = newest_per_key(
