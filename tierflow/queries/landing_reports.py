@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierflow.functions.json_text import object_elements
+from tierflow.functions.json_text import array_length, object_elements
 from tierflow.functions.naming import page_file_name
 from tierflow.functions.time import utc_date
 from tierflow.sources import tables
 from tierflow.sources.landing import (
     fetch_metrics,
     latest_per_page,
+    usable_condition,
     usable_fetches,
     usable_records,
 )
@@ -34,9 +35,9 @@ def failed_fetches(spark: SparkSession, root: str) -> DataFrame:
 def latest_landed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Per fetch date, page and size, the last successful fetch, named like a
     raw page file."""
-    usable = usable_fetches(
-        _landing(spark, root), ["fetch_id", "fetch_date", "page", "per_page", "fetched_at", "status", "body"]
-    ).drop("body")
+    usable = _landing(spark, root).where(usable_condition()).select(
+        "fetch_id", "fetch_date", "page", "per_page", "fetched_at", array_length("body").alias("elements")
+    ).distinct()
     latest = latest_per_page(usable, carry=("elements",))
     return latest.select(
         "fetch_date", "page", "per_page", "fetch_id", "fetched_at",
@@ -173,11 +174,12 @@ def duplicate_ids_in_pages(spark: SparkSession, root: str) -> DataFrame:
 def null_id_records(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine list: landed records whose id is null or absent."""
     recs = usable_records(
-        _landing(spark, root), keep=("fetch_id", "fetch_date"), fields=("id", "name", "country")
+        _landing(spark, root), keep=("fetch_id", "fetch_date"), fields=("id", "name", "country"),
+        deduplicate=False,
     )
     return recs.where(F.col("id").isNull()).select(
         "fetch_id", "position", "fetch_date", "name", "country"
-    )
+    ).distinct()
 
 
 def daily_source_report(spark: SparkSession, root: str) -> DataFrame:
