@@ -247,6 +247,16 @@ def test_one_of_similar_lines_stays(docs, empty, texts):
     kept = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(docs).collect()}
     assert kept[67 + 25] == "short"  # its other lines are documents of their own
     assert kept[66 + 25] == ""  # one word differs from document 0
-    assert kept[0] == texts[0] and kept[60] == "" and kept[85] is None and kept[93] == kept[94] == "x y z"
+    assert kept[0] == texts[0] and kept[60] == "" and kept[85] is None
+    assert kept[93] == "x y z" and kept[94] == ""
     assert line_dedup.without_repeated_lines(docs).columns == docs.columns
     assert line_dedup.without_repeated_lines(empty).count() == 0
+
+
+def test_nothing_is_left_of_a_copy(spark, texts):
+    """Short lines go with the long ones; lines without a word stay."""
+    text = f"Title\n\n{texts[0]}\n  \nEnd."
+    rows = [(1, text), (2, text), (3, "End.\nEnd\nTitle 2")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(df).collect()}
+    assert kept == {1: text, 2: "\n  ", 3: "End\nTitle 2"}
