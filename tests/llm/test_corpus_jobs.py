@@ -260,3 +260,20 @@ def test_nothing_is_left_of_a_copy(spark, texts):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(df).collect()}
     assert kept == {1: text, 2: "\n  ", 3: "End\nTitle 2"}
+
+
+def test_small_changes_do_not_part_lines(spark):
+    """One character or word differs; the lines are made up."""
+    pairs = [
+        ("The river is cold in winter.", "The river is cold in summer.", False),
+        ("Printed in the old town by hand", "Printed in the odd town by hand", True),
+        ("Copyright 2019 Example Press. All rights reserved.", "Copyright 2020 Example Press. All rights reserved.", True),
+        ("Съешь ещё этих мягких булок да выпей чаю", "Съешь ещё этих мягких белок да выпей чаю", True),
+        ("Subscribe to our weekly letter and never miss a new story from the coast", "Subscribe to our daily letter and never miss a new story from the coast", True),
+        ("Wir liefern jeden Tag frisches Brot, Käse und Äpfel bis an Ihre Tür, auch im Winter", "Wir liefern jeden Tag frisches Obst, Käse und Äpfel bis an Ihre Tür, auch im Winter", True),
+        ("x" * 5 + "".join(map(chr, range(0x4E00, 0x4E00 + 110))), "y" * 10 + "".join(map(chr, range(0x4E00, 0x4E00 + 110))), True),
+    ]
+    rows = [(2 * n + k, pair[k]) for n, pair in enumerate(pairs) for k in (0, 1)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(df).collect()}
+    assert kept == {i: "" if i % 2 and pairs[i // 2][2] else text for i, text in rows}
