@@ -1,17 +1,17 @@
 """Phrase mining over relations of word occurrences, one phrase length at a time.
 
 The first relation holds where each word occurs: for a block of texts in one
-language its distinct words, and the word at each place in order of place, where
-the end of a piece leaves a gap.  It is stored.  For each further length, the
-stored relation of the length before is semi-joined with the phrases found often
-enough in all texts, and merge-joined with itself at adjacent places: two
-phrases that start one word apart make one that is a word longer.  The result is
-stored and counted, and so on.  Blocks are joined where they lie, since no piece
-spans two of them; only counts per phrase and block are shuffled.
-
-The semi-join uses a bitmap of the frequent phrases' hashes.  Its size is
-bounded (``MOST_BITS``); a phrase that passes by chance costs a few bytes and is
-then dropped by its count, so results are exact at any size.
+language its distinct words, and the word that starts at each place, in order of
+place, with a gap where a piece ends.  It is stored.  Each further relation comes
+from the one before: two frequent phrases that start at adjacent places make one
+that is a word longer (a merge join of the relation with itself).  What this gives
+is first counted over all texts, by hash, and only occurrences of phrases found often
+enough are stored (a semi-join) and extended further.  Blocks are joined where they
+lie, since no piece spans two of them; only counts are shuffled.
+
+The semi-join uses a bitmap of hashes, whose size is bounded (``MOST_BITS``).  A rare
+phrase that passes by chance is dropped when the stored phrases are counted by their
+text, so results are exact at any size.
 
 Null texts count as empty and a null language as ``und``.  Repeated rows count as
 often as they come.  A text's words are held in one task.
@@ -19,122 +19,158 @@ often as they come.  A text's words are held in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm.tables import map_batches, stored, table
+from tierflow.llm.textblocks import mix64
 from tierflow.llm.wordruns import byte_set, word_runs
 
 BREAKS = byte_set(b".,;:!?\n\v\f\r")
 SEPARATORS = BREAKS | byte_set(b" \t")
 
-#: lang; the block's distinct phrases and how often each occurs; the places where
-#: phrases start, ascending, and which phrase starts there (32-bit numbers).
-RELATION = "lang string, phrases array<string>, times array<long>, places binary, starting binary"
+#: lang; the block's distinct phrases, their hashes and how often each occurs; and
+#: which phrase starts at each place, -1 for none, as 32-bit numbers.
+RELATION = "lang string, phrases array<string>, keys array<long>, times array<long>, starting binary"
 LEAST_BITS, MOST_BITS = 1 << 20, 1 << 28
 BITS_PER_PHRASE = 16
 
 
-def _relation(rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [[]] * 5
-    kinds = [pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-    names = ["lang", "phrases", "times", "places", "starting"]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+class _Block(NamedTuple):
+    lang: str
+    phrases: pa.Array
+    keys: np.ndarray
+    starting: np.ndarray
 
 
-def _row(lang: str, phrases: pa.Array, places: np.ndarray, starting: np.ndarray) -> tuple:
-    times = np.bincount(starting, minlength=len(phrases))
-    return lang, phrases.cast(pa.string()), times, places.astype(np.int32).tobytes(), starting.astype(np.int32).tobytes()
+def _lists(arrays: list[pa.Array], kind: pa.DataType) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.concat_arrays([pa.array([], kind), *arrays]))
 
 
-def _words(batch: pa.RecordBatch) -> pa.RecordBatch:
-    rows = []
-    for lang in pc.unique(batch["lang"]):
+def _relation(blocks: Iterator[_Block]) -> pa.RecordBatch:
+    found = list(blocks)
+    times = [np.bincount(b.starting[b.starting >= 0], minlength=len(b.phrases)) for b in found]
+    columns = {
+        "lang": pa.array([b.lang for b in found], pa.string()),
+        "phrases": _lists([b.phrases.cast(pa.string()) for b in found], pa.string()),
+        "keys": _lists([pa.array(b.keys.view(np.int64)) for b in found], pa.int64()),
+        "times": _lists([pa.array(n) for n in times], pa.int64()),
+        "starting": pa.array([b.starting.tobytes() for b in found], pa.binary()),
+    }
+    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
+def _words(batch: pa.RecordBatch) -> Iterator[_Block]:
+    for lang in pc.unique(batch["lang"]).to_pylist():
         texts = batch["text"].filter(pc.equal(batch["lang"], lang))
         for runs in word_runs(texts, SEPARATORS, BREAKS):
             if len(runs.words):
                 words = runs.words.dictionary_encode()
-                rows.append(_row(lang.as_py(), words.dictionary, runs.place, words.indices.to_numpy()))
-    return _relation(rows)
+                names = words.dictionary.to_numpy(zero_copy_only=False)
+                keys = pd.util.hash_array(names, categorize=False) + pd.util.hash_array(np.array([lang], object))
+                starting = np.full(int(runs.place[-1]) + 1, -1, np.int32)
+                starting[runs.place] = words.indices.to_numpy()
+                yield _Block(lang, words.dictionary, mix64(keys), starting)
 
 
 def word_occurrences(docs: DataFrame) -> DataFrame:
     """The relation of single words in ``docs`` (text, lang)."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return map_batches(texts, _words, RELATION)
+    return map_batches(texts, lambda batch: _relation(_words(batch)), RELATION)
 
 
-def _longer(batch: pa.RecordBatch, bitmap: np.ndarray) -> pa.RecordBatch:
-    rows = []
-    for i in range(batch.num_rows):
-        lang, phrases, slots, places, starting = (batch[c][i] for c in ("lang", "phrases", "slots", "places", "starting"))
-        slot = slots.values.to_numpy()
-        frequent = (bitmap[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) == 1
-        place, which = (np.frombuffer(x.as_py(), np.int32) for x in (places, starting))
-        stays = frequent[which]
-        place, which = place[stays], which[stays]
-        left = np.flatnonzero(place[1:] == place[:-1] + 1)
-        if not len(left):
-            continue
-        pairs, made = np.unique(which[left].astype(np.int64) << 32 | which[left + 1], return_inverse=True)
-        texts = phrases.values
-        last_words = pc.replace_substring_regex(texts, r"(?s)^.* ", "")
-        longer = pc.binary_join_element_wise(texts.take(pa.array(pairs >> 32)), last_words.take(pa.array(pairs & 0xFFFFFFFF)), " ")
-        rows.append(_row(lang.as_py(), longer, place[left], made))
-    return _relation(rows)
+def _marked(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    slot = keys & np.uint64((len(bitmap) << 6) - 1)
+    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+class _Joined(NamedTuple):
+    """Phrases made of two that start at adjacent places."""
 
+    lang: str
+    parts: pa.Array
+    first: np.ndarray  #: which part each phrase starts with
+    second: np.ndarray  #: and which one starts a word later
+    keys: np.ndarray
+    places: np.ndarray
+    made: np.ndarray  #: the phrase that starts at each of the places
+    size: int
 
-def _slot(lang: Column, phrase: Column, bits: int) -> Column:
-    return F.pmod(F.xxhash64(lang, phrase), F.lit(bits))
+
+def _join_adjacent(batch: pa.RecordBatch, frequent: np.ndarray) -> Iterator[_Joined]:
+    for i in range(batch.num_rows):
+        keys = batch["keys"][i].values.to_numpy().view(np.uint64)
+        starting = np.frombuffer(batch["starting"][i].as_py(), np.int32)
+        stays = np.append(_marked(keys, frequent), False)[starting]
+        places = np.flatnonzero(stays[:-1] & stays[1:])
+        pairs = starting[places].astype(np.int64) << 32 | starting[places + 1]
+        pairs, made = np.unique(pairs, return_inverse=True)
+        first, second = pairs >> 32, pairs & 0xFFFFFFFF
+        joined = mix64(keys[first] * np.uint64(3) + keys[second])
+        yield _Joined(batch["lang"][i].as_py(), batch["phrases"][i].values, first, second, joined, places, made, len(starting))
+
+
+def _key_counts(batch: pa.RecordBatch, frequent: np.ndarray) -> pa.RecordBatch:
+    found = [(j.keys, np.bincount(j.made, minlength=len(j.keys))) for j in _join_adjacent(batch, frequent)]
+    columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(columns[0].view(np.int64)), pa.array(columns[1])], ["key", "count"])
+
+
+def _longer(batch: pa.RecordBatch, frequent: np.ndarray, often: np.ndarray) -> Iterator[_Block]:
+    for j in _join_adjacent(batch, frequent):
+        kept = _marked(j.keys, often)
+        if not kept.any():
+            continue
+        last_words = pc.replace_substring_regex(j.parts.take(pa.array(j.second[kept])), r"(?s)^.* ", "")
+        phrases = pc.binary_join_element_wise(j.parts.take(pa.array(j.first[kept])), last_words, " ")
+        starting = np.full(j.size, -1, np.int32)
+        starting[j.places] = np.where(kept, np.cumsum(kept) - 1, -1)[j.made]
+        yield _Block(j.lang, phrases, j.keys[kept], starting)
 
 
-def _bitmap(frequent: DataFrame) -> np.ndarray:
-    """Hash bits of the frequent phrases, as 64-bit words."""
-    wanted = max(frequent.count() * BITS_PER_PHRASE, LEAST_BITS)
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """Marks of the hashes in ``keys``, as 64-bit words."""
+    wanted = max(keys.count() * BITS_PER_PHRASE, LEAST_BITS)
     bits = min(1 << (wanted - 1).bit_length(), MOST_BITS)
-    slot = _slot(F.col("lang"), F.col("phrase"), bits)
-    mark = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))
-    words = frequent.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(mark).alias("marks")).toArrow()
+    slot = F.col("key").bitwiseAND(F.lit(bits - 1))
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
+    words = keys.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(mark).alias("marks")).toArrow()
     bitmap = np.zeros(bits >> 6, np.uint64)
     bitmap[words["word"].to_numpy()] = words["marks"].to_numpy().view(np.uint64)
     return bitmap
 
 
-def extend(relation: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The relation of phrases one word longer than those of ``relation``, made of
-    occurrences of ``frequent`` phrases only."""
-    spark = relation.sparkSession
-    bitmap = _bitmap(frequent)
-    shared = spark.sparkContext.broadcast(bitmap)
-    bits = len(bitmap) << 6
-    slots = F.transform("phrases", lambda phrase: _slot(F.col("lang"), phrase, bits)).alias("slots")
-    return map_batches(
-        relation.select("lang", "phrases", slots, "places", "starting"), lambda batch: _longer(batch, shared.value), RELATION
-    )
-
-
-def phrase_counts(relation: DataFrame) -> DataFrame:
-    """How often each phrase occurs in all blocks: lang, phrase, count."""
-    each = relation.select("lang", F.inline(F.arrays_zip("phrases", "times")))
-    return each.groupBy("lang", F.col("phrases").alias("phrase")).agg(F.sum("times").alias("count"))
+def phrase_counts(relation: DataFrame, least: int) -> DataFrame:
+    """Phrases that occur ``least`` times or more in all blocks: lang, phrase, key, count."""
+    each = relation.select("lang", F.inline(F.arrays_zip("phrases", "keys", "times")))
+    counts = each.groupBy("lang", F.col("phrases").alias("phrase")).agg(F.max("keys").alias("key"), F.sum("times").alias("count"))
+    return counts.where(F.col("count") >= least)
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tuple[DataFrame, DataFrame]:
     """Phrases of 1 to ``longest`` words that occur ``least`` times or more in a
-    language, as lang, phrase, count and words; and each language's word count."""
+    language, as lang, phrase, key, count and words; and each language's word count."""
+    share = docs.sparkSession.sparkContext.broadcast
     relation = stored(word_occurrences(docs), "word-places")
     totals = relation.groupBy("lang").agg(F.sum(F.aggregate("times", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    found = []
-    for words in range(1, longest + 1):
-        if words > 1:
-            relation = stored(extend(relation, found[-1]), "phrase-places")
-        often = phrase_counts(relation).where(F.col("count") >= least)
-        found.append(stored(often.withColumn("words", F.lit(words)), "frequent-phrases"))
+    found = [stored(phrase_counts(relation, least).withColumn("words", F.lit(1)), "frequent-phrases")]
+    frequent = share(_bitmap(found[0]))
+    for words in range(2, longest + 1):
+        pairs = map_batches(relation, lambda batch, f=frequent: _key_counts(batch, f.value), "key long, count long")
+        often = pairs.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+        marks = share(_bitmap(stored(often, "frequent-keys")))
+        longer = map_batches(relation, lambda batch, f=frequent, m=marks: _relation(_longer(batch, f.value, m.value)), RELATION)
+        relation, frequent = stored(longer, "phrase-places"), marks
+        found.append(stored(phrase_counts(relation, least).withColumn("words", F.lit(words)), "frequent-phrases"))
     return reduce(DataFrame.unionByName, found), totals
 
 
