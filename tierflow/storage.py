@@ -155,3 +155,14 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its folders)."""
     fs, jpath = _hadoop_fs(spark, path)
     fs.create(jpath, True).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; the target must not exist yet."""
+    fs, jpath = _hadoop_fs(spark, source)
+    _, jtarget = _hadoop_fs(spark, target)
+    if fs.exists(jtarget):
+        raise FileExistsError(target)
+    fs.mkdirs(jtarget.getParent())
+    if not fs.rename(jpath, jtarget):
+        raise OSError(f"could not move {source} to {target}")
