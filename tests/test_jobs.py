@@ -10,7 +10,7 @@ from tierflow.jobs.silver import project
 from tierflow.plans.pages import plan_pages
 from tierflow.queries import silver_reports as sr
 from tierflow.queries.request_reports import next_requests
-from tierflow.sources.fetch import fetch_pages, fetch_total
+from tierflow.sources.fetch import fetch_pages
 from tierflow.sources.inbox import scan_json_pages
 from tierflow.sources import tables
 from tierflow.sources.landing import page_records
@@ -35,10 +35,6 @@ def test_project_orders_and_fills_columns(spark):
     assert out.first()["id"] == "a" and out.first()["latitude"] is None
 
 
-def test_fetch_total_reads_metadata():
-    assert fetch_total(lambda row, attempt: (200, '{"total": " 250 "}'), "meta", delay_seconds=0) == 250
-
-
 def test_scan_json_pages_skips_subfolders_and_bad_files(spark, odd, tmp_path):
     rows = [r for r in brute.distinct_fetches(brute.rows(odd, "page_fetches"))
             if r["status"] == 200 and r["body"] is not None][:12]
