@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow import storage
 from tierflow.functions.time import utc_month
+from tierflow.jobs.history import brewery_states
 from tierflow.operators.sequence import with_previous
 from tierflow.sources import tables
 from tierflow.sources.landing import usable_records
@@ -97,3 +99,10 @@ def unseen_stored_ids(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("row_count"), F.max("ingest_timestamp").alias("last_ingest"))
     )
+
+
+def brewery_history_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of every brewery with the period it held, as a stored table."""
+    target = storage.fresh_dir(spark, "brewery-history")
+    states = brewery_states(tables.load(spark, root, "page_fetches"))
+    return spark.read.schema(states.schema).parquet(storage.write_version(states, target, 1))

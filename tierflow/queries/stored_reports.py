@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierflow import storage
 from tierflow.functions.keys import host_key, name_key, phone_key
 from tierflow.operators.components import connected_components
+from tierflow.operators.nearest import nearest_other
 from tierflow.operators.reports import distinct_counts, ordered, relabel
 from tierflow.operators.sketches import approx_distinct
 from tierflow.sources import tables
@@ -133,3 +134,8 @@ WITH t AS (SELECT country, brewery_type, count(DISTINCT id) AS ids FROM brewery_
 SELECT t.country, t.brewery_type, t.ids, CASE WHEN c.n > 0 THEN t.ids / c.n END AS share
 FROM t JOIN c ON t.country IS NOT DISTINCT FROM c.country
 """
+
+
+def nearest_brewery(spark: SparkSession, root: str) -> DataFrame:
+    """For every stored brewery with coordinates the nearest other one, and how far it is."""
+    return nearest_other(_stored(spark, root), "id", "latitude", "longitude")
