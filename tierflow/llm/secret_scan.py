@@ -2,14 +2,15 @@
 
 Three known forms are found by pattern: assignments to names such as
 ``password``, access keys, and long hexadecimal strings.  Other candidates are
-runs of 20 or more key characters with a digit.  A window of 20 characters
+runs of 20 or more key characters.  A window of 20 characters
 moves over each candidate; its Shannon entropy is kept up to date from the
 counts of the character that enters and the one that leaves.  Windows above the
 limit of the candidate's character class are joined into a span of kind
-``entropy``, unless the allow-list names the candidate's form or the span
-touches a known form.
+``entropy``, unless the allow-list names the candidate's form (numbers, UUIDs, and
+names and paths made of words) or the span touches a known form.
 
-Whole texts are scanned.  A null text counts as empty and has no spans.
+Whole texts are scanned.  A null text counts as empty and has no spans.  Rows
+that repeat others are scanned like them.
 """
 
 from __future__ import annotations
@@ -31,13 +32,14 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Texts without a match here have no span of any kind.
-_WORTH_READING = r"(?i:password|passwd|secret|token|api_?key)|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|[0-9][A-Za-z0-9+/_=-]{10}|[A-Za-z0-9+/_=-]{10}[0-9]"
+_WORTH_READING = r"(?i:password|passwd|secret|token|api_?key)|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|[A-Za-z0-9+/_=-]{20}"
 
 WINDOW = 20
 _CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}")
 #: Least entropy in bits per character of a window, by the candidate's characters.
 CLASSES = (
     ("hexadecimal", re.compile(r"[0-9a-fA-F]+"), 3.0),
+    ("letters", re.compile(r"[A-Za-z]+"), 3.7),
     ("letters and digits", re.compile(r"[A-Za-z0-9]+"), 3.7),
     ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.8),
 )
@@ -45,12 +47,28 @@ CLASSES = (
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUID
     re.compile(r"[0-9+-]+"),  # numbers, dates, phone numbers
-    re.compile(r"[A-Za-z]+([/_=-]+[A-Za-z]+)*[/_=-]*[0-9]{1,4}"),  # names with a number at the end
-    re.compile(r"([/_=-]*[A-Za-z]*[a-z]{3,}[0-9]{0,4}|[/_=-]+[0-9]{1,4})+[/_=-]*"),  # paths and slugs of words
 )
+_SEPARATORS = re.compile(r"[+/_=-]+")
+_NAME = re.compile(r"([A-Za-z]*)([0-9]*)")
+_HUMP = re.compile(r"[A-Z]?[a-z]+|[A-Z]{3,}|[A-Z]")
 _WEIGHT = [n * math.log2(n) if n else 0.0 for n in range(WINDOW + 1)]
 
 
+def is_name(part: str) -> bool:
+    """A number, or words written together as in ``httpServerError404``: one word, or
+    several of 3.7 letters or more on average, then at most four digits."""
+    form = _NAME.fullmatch(part)
+    if not form or not form[1]:
+        return form is not None
+    words = len(_HUMP.findall(form[1]))
+    return len(form[2]) <= 4 and (words == 1 or len(form[1]) <= 2 or len(form[1]) >= 3.7 * words)
+
+
+def is_allowed(candidate: str) -> bool:
+    """Whether the allow-list names the form of ``candidate``, in linear time."""
+    return any(form.fullmatch(candidate) for form in ALLOWED) or all(map(is_name, _SEPARATORS.split(candidate)))
+
+
 def dense_parts(candidate: str, limit: float, window: int = WINDOW) -> list[tuple[int, int]]:
     """Stretches covered by windows whose entropy is at least ``limit``."""
     counts: dict[str, int] = {}
@@ -86,9 +104,7 @@ def random_strings(text: str) -> list[Span]:
     found = []
     for m in _CANDIDATE.finditer(text):
         candidate = m[0]
-        if candidate.isalpha() or any(form.fullmatch(candidate) for form in ALLOWED):
-            continue
-        if not any(c.isdigit() for c in candidate):
+        if is_allowed(candidate):
             continue
         limit = next(least for _, kind, least in CLASSES if kind.fullmatch(candidate))
         found += [Span("entropy", m.start() + a, m.start() + b) for a, b in dense_parts(candidate, limit)]
