@@ -19,7 +19,7 @@ often as they come.  A text's words are held in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -30,9 +30,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierflow.llm.tables import map_batches, stored, table
+from tierflow.llm.tables import stored, table
 from tierflow.llm.textblocks import mix64
 from tierflow.llm.wordruns import byte_set, word_runs
+from tierflow.session import ship_by_value
 
 BREAKS = byte_set(b".,;:!?\n\v\f\r")
 SEPARATORS = BREAKS | byte_set(b" \t")
@@ -51,20 +52,29 @@ class _Block(NamedTuple):
     starting: np.ndarray
 
 
-def _lists(arrays: list[pa.Array], kind: pa.DataType) -> pa.ListArray:
-    offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.concat_arrays([pa.array([], kind), *arrays]))
+def _map_blocks(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``work`` on every Arrow batch of ``df``; only one block's result is held at a time."""
+    ship_by_value()
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from work(batch)
 
-def _relation(blocks: Iterator[_Block]) -> pa.RecordBatch:
-    found = list(blocks)
-    times = [np.bincount(b.starting[b.starting >= 0], minlength=len(b.phrases)) for b in found]
+    return df.mapInArrow(run, schema)
+
+
+def _list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _relation(block: _Block) -> pa.RecordBatch:
+    times = np.bincount(block.starting[block.starting >= 0], minlength=len(block.phrases))
     columns = {
-        "lang": pa.array([b.lang for b in found], pa.string()),
-        "phrases": _lists([b.phrases.cast(pa.string()) for b in found], pa.string()),
-        "keys": _lists([pa.array(b.keys.view(np.int64)) for b in found], pa.int64()),
-        "times": _lists([pa.array(n) for n in times], pa.int64()),
-        "starting": pa.array([b.starting.tobytes() for b in found], pa.binary()),
+        "lang": pa.array([block.lang], pa.string()),
+        "phrases": _list(block.phrases.cast(pa.string())),
+        "keys": _list(pa.array(block.keys.view(np.int64))),
+        "times": _list(pa.array(times)),
+        "starting": pa.array([block.starting.tobytes()], pa.binary()),
     }
     return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
@@ -85,7 +95,7 @@ def _words(batch: pa.RecordBatch) -> Iterator[_Block]:
 def word_occurrences(docs: DataFrame) -> DataFrame:
     """The relation of single words in ``docs`` (text, lang)."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return map_batches(texts, lambda batch: _relation(_words(batch)), RELATION)
+    return _map_blocks(texts, lambda batch: map(_relation, _words(batch)), RELATION)
 
 
 def _marked(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
@@ -96,8 +106,7 @@ def _marked(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
 class _Joined(NamedTuple):
     """Phrases made of two that start at adjacent places."""
 
-    lang: str
-    parts: pa.Array
+    row: int  #: of the batch
     first: np.ndarray  #: which part each phrase starts with
     second: np.ndarray  #: and which one starts a word later
     keys: np.ndarray
@@ -116,13 +125,13 @@ def _join_adjacent(batch: pa.RecordBatch, frequent: np.ndarray) -> Iterator[_Joi
         pairs, made = np.unique(pairs, return_inverse=True)
         first, second = pairs >> 32, pairs & 0xFFFFFFFF
         joined = mix64(keys[first] * np.uint64(3) + keys[second])
-        yield _Joined(batch["lang"][i].as_py(), batch["phrases"][i].values, first, second, joined, places, made, len(starting))
+        yield _Joined(i, first, second, joined, places, made, len(starting))
 
 
-def _key_counts(batch: pa.RecordBatch, frequent: np.ndarray) -> pa.RecordBatch:
-    found = [(j.keys, np.bincount(j.made, minlength=len(j.keys))) for j in _join_adjacent(batch, frequent)]
-    columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-    return pa.RecordBatch.from_arrays([pa.array(columns[0].view(np.int64)), pa.array(columns[1])], ["key", "count"])
+def _key_counts(batch: pa.RecordBatch, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for j in _join_adjacent(batch, frequent):
+        counts = np.bincount(j.made, minlength=len(j.keys))
+        yield pa.RecordBatch.from_arrays([pa.array(j.keys.view(np.int64)), pa.array(counts)], ["key", "count"])
 
 
 def _longer(batch: pa.RecordBatch, frequent: np.ndarray, often: np.ndarray) -> Iterator[_Block]:
@@ -130,11 +139,12 @@ def _longer(batch: pa.RecordBatch, frequent: np.ndarray, often: np.ndarray) -> I
         kept = _marked(j.keys, often)
         if not kept.any():
             continue
-        last_words = pc.replace_substring_regex(j.parts.take(pa.array(j.second[kept])), r"(?s)^.* ", "")
-        phrases = pc.binary_join_element_wise(j.parts.take(pa.array(j.first[kept])), last_words, " ")
+        parts = batch["phrases"][j.row].values
+        last_words = pc.replace_substring_regex(parts.take(pa.array(j.second[kept])), r"(?s)^.* ", "")
+        phrases = pc.binary_join_element_wise(parts.take(pa.array(j.first[kept])), last_words, " ")
         starting = np.full(j.size, -1, np.int32)
         starting[j.places] = np.where(kept, np.cumsum(kept) - 1, -1)[j.made]
-        yield _Block(j.lang, phrases, j.keys[kept], starting)
+        yield _Block(batch["lang"][j.row].as_py(), phrases, j.keys[kept], starting)
 
 
 def _bitmap(keys: DataFrame) -> np.ndarray:
@@ -151,8 +161,9 @@ def _bitmap(keys: DataFrame) -> np.ndarray:
 
 def phrase_counts(relation: DataFrame, least: int) -> DataFrame:
     """Phrases that occur ``least`` times or more in all blocks: lang, phrase, key, count."""
-    each = relation.select("lang", F.inline(F.arrays_zip("phrases", "keys", "times")))
-    counts = each.groupBy("lang", F.col("phrases").alias("phrase")).agg(F.max("keys").alias("key"), F.sum("times").alias("count"))
+    each = relation.select("lang", "keys", "times", F.posexplode("phrases").alias("i", "phrase"))
+    each = each.select("lang", "phrase", F.get("keys", "i").alias("key"), F.get("times", "i").alias("times"))
+    counts = each.groupBy("lang", "phrase").agg(F.max("key").alias("key"), F.sum("times").alias("count"))
     return counts.where(F.col("count") >= least)
 
 
@@ -165,10 +176,12 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tupl
     found = [stored(phrase_counts(relation, least).withColumn("words", F.lit(1)), "frequent-phrases")]
     frequent = share(_bitmap(found[0]))
     for words in range(2, longest + 1):
-        pairs = map_batches(relation, lambda batch, f=frequent: _key_counts(batch, f.value), "key long, count long")
+        pairs = _map_blocks(
+            relation.select("keys", "starting"), lambda batch, f=frequent: _key_counts(batch, f.value), "key long, count long")
         often = pairs.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
         marks = share(_bitmap(stored(often, "frequent-keys")))
-        longer = map_batches(relation, lambda batch, f=frequent, m=marks: _relation(_longer(batch, f.value, m.value)), RELATION)
+        longer = _map_blocks(
+            relation.drop("times"), lambda batch, f=frequent, m=marks: map(_relation, _longer(batch, f.value, m.value)), RELATION)
         relation, frequent = stored(longer, "phrase-places"), marks
         found.append(stored(phrase_counts(relation, least).withColumn("words", F.lit(words)), "frequent-phrases"))
     return reduce(DataFrame.unionByName, found), totals
