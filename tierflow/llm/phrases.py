@@ -178,7 +178,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tupl
     for words in range(2, longest + 1):
         pairs = _map_blocks(
             relation.select("keys", "starting"), lambda batch, f=frequent: _key_counts(batch, f.value), "key long, count long")
-        often = pairs.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+        # Blocks have summed their own pairs, and few pairs recur within a task.
+        often = pairs.repartition("key").groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
         marks = share(_bitmap(stored(often, "frequent-keys")))
         longer = _map_blocks(
             relation.drop("times"), lambda batch, f=frequent, m=marks: map(_relation, _longer(batch, f.value, m.value)), RELATION)

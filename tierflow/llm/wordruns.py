@@ -69,5 +69,5 @@ def _runs(first: int, data: np.ndarray, offsets: np.ndarray, separators: np.ndar
     text_of = np.searchsorted(offsets, starts, side="right") - 1
     place = np.arange(count) + text_of
     if breaks is not None:
-        place = place + np.cumsum(breaks[data])[starts]
+        place = place + np.cumsum(breaks[data], dtype=np.int32)[starts]
     return WordRuns(first, len(offsets) - 1, words, text_of, place)
