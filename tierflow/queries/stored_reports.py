@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tierflow import storage
 from tierflow.functions.keys import host_key, name_key, phone_key
+from tierflow.jobs.expectations import check_tables
+from tierflow.jobs.warehouse import save_tables
 from tierflow.operators.components import connected_components
 from tierflow.operators.nearest import nearest_other
 from tierflow.operators.reports import distinct_counts, ordered, relabel
@@ -139,3 +141,13 @@ FROM t JOIN c ON t.country IS NOT DISTINCT FROM c.country
 def nearest_brewery(spark: SparkSession, root: str) -> DataFrame:
     """For every stored brewery with coordinates the nearest other one, and how far it is."""
     return nearest_other(_stored(spark, root), "id", "latitude", "longitude")
+
+
+def warehouse_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stored table and its report saved under names; returns their data dictionary."""
+    return save_tables(spark, _stored(spark, root), storage.fresh_dir(spark, "warehouse"))
+
+
+def table_expectations_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stored table and its report tested against the rules of the rules file."""
+    return check_tables(spark, _stored(spark, root), storage.fresh_dir(spark, "quarantine"))

@@ -57,6 +57,26 @@ STORED_SCHEMA = StructType(
     + [StructField(LOAD_TIME, TimestampType())]
 )
 
+STORED_DESCRIPTIONS = {
+    "id": "Identifier of the brewery at the source; a load replaces the row that has it",
+    "brewery_type": "Kind of brewery, such as micro, brewpub or closed",
+    "name": "Name of the brewery",
+    "country": "Country, null if unknown",
+    "state": "State or region, null if unknown",
+    "state_province": "State or province as the source's newer field gives it",
+    "city": "City, null if unknown",
+    "latitude": "Degrees north, null if the source's text is no number",
+    "longitude": "Degrees east, null if the source's text is no number",
+    "postal_code": "Postal code",
+    "street": "Street and house number",
+    "address_1": "First line of the address",
+    "address_2": "Second line of the address",
+    "address_3": "Third line of the address",
+    "phone": "Phone number as the source writes it",
+    "website_url": "Address of the website",
+    LOAD_TIME: "When the load that wrote the row ran",
+}
+
 LANDING_SCHEMA = StructType(
     [
         StructField("fetch_id", LongType()),
@@ -132,9 +152,9 @@ LOCATION_REPORT = ReportSpec(
     renames={"country": "Location", "brewery_type": "Type"},
     count_name="Total_Breweries",
     descriptions={
-        "Location": "Country where the brewery is located",
-        "Type": "Type of the brewery",
-        "Total_Breweries": "Number of distinct breweries of this type in this country",
+        "Location": "Country of the brewery",
+        "Type": "Type/size of the brewery",
+        "Total_Breweries": "Total amount of breweries with that `Type` within the `Location`",
     },
 )
 

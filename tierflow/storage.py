@@ -15,9 +15,11 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -86,6 +88,31 @@ def version_path(root: str, version: int) -> str:
     return f"{root}/v={version}"
 
 
+def by_partition(df: DataFrame, partitions: Sequence[str], rows_per_file: int = 2_000_000) -> DataFrame:
+    """``df`` with the rows of each storage partition in one task, or in several if they
+    are more than ``rows_per_file``.
+
+    Rows are hash-partitioned over as many tasks as the row count asks for, so a task
+    writes many small storage partitions and each of them gets one file.  There are at
+    most as many large ones as tasks, so their list is broadcast.  ``df`` is read twice,
+    the first time for its partition columns only.
+    """
+    sizes = df.groupBy(*[F.col(c).alias(f"_size_{c}") for c in partitions]).agg(F.count(F.lit(1)).alias("_rows"))
+    total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-(total or 0) // rows_per_file))
+    if (largest or 0) <= rows_per_file:
+        return df.repartition(tasks, *partitions)
+    large = sizes.where(F.col("_rows") > rows_per_file)
+    same = F.lit(True)
+    for c in partitions:
+        same = same & F.col(c).eqNullSafe(F.col(f"_size_{c}"))
+    files = F.coalesce(F.ceil(F.col("_rows") / rows_per_file), F.lit(1))
+    salted = df.join(F.broadcast(large), same, "left").select(
+        *df.columns, F.pmod(F.xxhash64(*df.columns), files).alias("_salt")
+    )
+    return salted.repartition(tasks, *partitions, "_salt").drop("_salt")
+
+
 def write_version(
     df: DataFrame,
     root: str,
@@ -93,38 +120,15 @@ def write_version(
     partitions: tuple[str, ...] = (),
     rows_per_file: int = 2_000_000,
 ) -> str:
-    """Write ``df`` as version ``version`` of the table at ``root``.
-
-    With partition columns, rows are hash-partitioned by them over as many tasks
-    as the row count asks for, so a task writes many small storage partitions
-    and each of them gets one file.  A partition value holding more than
-    ``rows_per_file`` rows is split over several tasks and files; there are at
-    most as many such values as tasks, so their list is broadcast.  ``df`` is
-    read twice, the first time for its partition columns only.  Writing the same
+    """Write ``df`` as version ``version`` of the table at ``root``, with partition
+    columns one file per storage partition (see ``by_partition``).  Writing the same
     version again (a replay) overwrites that version only.
     """
-    from pyspark.sql import functions as F
-
     path = version_path(root, version)
-    if not partitions:
-        df.write.mode("overwrite").parquet(path)
-        return path
-    sizes = df.groupBy(*[F.col(c).alias(f"_size_{c}") for c in partitions]).agg(F.count(F.lit(1)).alias("_rows"))
-    total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-(total or 0) // rows_per_file))
-    if (largest or 0) > rows_per_file:
-        large = sizes.where(F.col("_rows") > rows_per_file)
-        same = F.lit(True)
-        for c in partitions:
-            same = same & F.col(c).eqNullSafe(F.col(f"_size_{c}"))
-        files = F.coalesce(F.ceil(F.col("_rows") / rows_per_file), F.lit(1))
-        salted = df.join(F.broadcast(large), same, "left").select(
-            *df.columns, F.pmod(F.xxhash64(*df.columns), files).alias("_salt")
-        )
-        df = salted.repartition(tasks, *partitions, "_salt").drop("_salt")
+    if partitions:
+        by_partition(df, partitions, rows_per_file).write.mode("overwrite").partitionBy(*partitions).parquet(path)
     else:
-        df = df.repartition(tasks, *partitions)
-    df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+        df.write.mode("overwrite").parquet(path)
     return path
 
 
