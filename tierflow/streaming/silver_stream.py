@@ -41,8 +41,6 @@ _EPOCH = dt.date(1970, 1, 1)
 #: A version's number is its load's number times this, plus its last day's number.
 _DAYS = 100_000
 
-DayHook = Callable[[dt.date, DataFrame], None]
-
 
 def _day_number(day: dt.date) -> int:
     return (day - _EPOCH).days
@@ -56,7 +54,6 @@ class DailySilverLoader:
         base: DataFrame | None,
         work: str,
         spec: TableSpec = BREWERY_TABLE,
-        on_day: DayHook | None = None,
         clock: Callable[[], dt.datetime] = lambda: dt.datetime.now(dt.timezone.utc),
     ):
         self.base = base
@@ -64,7 +61,6 @@ class DailySilverLoader:
         self.staging = f"{work}/staging"
         self.loads_root = f"{work}/loads"
         self.spec = spec
-        self.on_day = on_day
         self.clock = clock
 
     def _staged(self, spark: SparkSession) -> set[tuple[str, int]]:
@@ -174,10 +170,6 @@ class DailySilverLoader:
                 rows = staged.where(F.col("batch_date") == F.lit(day)).select(*LANDING_COLUMNS)
                 changes = load_once(changes, rows, self.clock()).coalesce(width).checkpoint(eager=True)
                 last_loaded = day
-            if self.on_day is not None:
-                table = self._apply(current, changes)
-                if table is not None:
-                    self.on_day(day, table)
         if last_loaded is None:
             storage.touch(spark, f"{self.loads_root}/load={load}/nothing-usable")
         else:
@@ -188,16 +180,10 @@ class DailySilverLoader:
         return pending
 
 
-def run_daily_loads(
-    spark: SparkSession,
-    source: str,
-    base: DataFrame | None,
-    work: str,
-    on_day: DayHook | None = None,
-) -> DataFrame:
+def run_daily_loads(spark: SparkSession, source: str, base: DataFrame | None, work: str) -> DataFrame:
     """Consume the landing table at ``source`` and apply every complete day;
     returns the table after the last applied day."""
-    loader = DailySilverLoader(base, work, on_day=on_day)
+    loader = DailySilverLoader(base, work)
     writer = landing_stream(spark, source).writeStream.foreachBatch(loader)
     run_available_now(writer, f"{work}/_chk/daily")
     table = loader.table(spark)
