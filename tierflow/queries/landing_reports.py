@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierflow import storage
 from tierflow.functions.json_text import array_length, object_elements
 from tierflow.functions.naming import page_file_name
 from tierflow.functions.time import utc_date
+from tierflow.jobs.schema_discovery import discover_schema
 from tierflow.sources import tables
 from tierflow.sources.landing import (
     fetch_metrics,
@@ -32,6 +34,11 @@ def failed_fetches(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def raw_schema_discovery_job(spark: SparkSession, root: str) -> DataFrame:
+    """The fields and value types that landed records hold, and since when."""
+    return discover_schema(_landing(spark, root), storage.fresh_dir(spark, "found-schema"))
+
+
 def latest_landed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Per fetch date, page and size, the last successful fetch, named like a
     raw page file."""
@@ -235,7 +242,6 @@ def compact_landing(spark: SparkSession, landing: DataFrame, table_root: str) ->
     """Rewrite landed rows as a compact copy partitioned by fetch date, with
     replayed copies removed, as a new version of ``table_root``; the previous
     copy stays in force until the new one is complete."""
-    from tierflow import storage
     from tierflow.sources.landing import distinct_fetches
     from tierflow.specs import LANDING_SCHEMA
 
@@ -246,8 +252,6 @@ def compact_landing(spark: SparkSession, landing: DataFrame, table_root: str) ->
 
 def landing_compaction(spark: SparkSession, root: str) -> DataFrame:
     """The landing table compacted into a fresh folder and read back."""
-    from tierflow import storage
-
     return compact_landing(spark, _landing(spark, root), f"{storage.fresh_dir(spark, 'compact')}/landing")
 
 
