@@ -52,27 +52,27 @@ def number_within(
 ) -> DataFrame:
     """Adds ``name``: 0, 1, 2, ... without gaps within each ``group``.
 
-    A group of any size is numbered by many tasks: its rows are dealt into
-    hash buckets of about ``rows_per_task``, numbered there by ``order``, and
-    raised by the sizes of the group's earlier buckets.  ``df`` is read three
-    times, so pass a stored table.  Rows equal in ``order`` share a bucket and
-    are numbered in any order.
+    Rows are taken in the order of a hash of ``order``, so numbers do not depend on
+    how many tasks do the work.  A group of any size is dealt into ranges of that hash
+    of about ``rows_per_task`` rows, which are numbered apart and raised by the sizes of
+    the group's earlier ranges.  ``df`` is read three times, so pass a stored table.
+    Rows equal in ``order`` share a range and are numbered in any order.
     """
-    buckets = df.count() // rows_per_task + 1
-    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
-    if buckets == 1:
-        window = Window.partitionBy(*group).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(window).cast("long") - 1)
+    place = F.shiftrightunsigned(F.xxhash64(*order), 33)  # 0 to 2^31 - 1
+    ranges = df.count() // rows_per_task + 1
+    dealt = df.withColumn("_bucket", F.shiftright(place * F.lit(ranges), 31))
     sizes = dealt.groupBy(*[F.col(c).alias(f"_g_{c}") for c in group], F.col("_bucket").alias("_b")).agg(
         F.count(F.lit(1)).alias("_n")
     )
     before = Window.partitionBy(*[f"_g_{c}" for c in group]).orderBy("_b")
     sizes = sizes.withColumn("_before", F.sum("_n").over(before) - F.col("_n")).drop("_n")
-    inside = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    ranked = dealt.withColumn("_rank", F.row_number().over(inside).cast("long"))
+    inside = Window.partitionBy(*group, "_bucket").orderBy(place, *order)
+    number = F.row_number().over(inside).cast("long") - 1
+    if ranges == 1:  # nothing comes before the only range
+        return df.withColumn("_bucket", F.lit(0)).withColumn(name, number).drop("_bucket")
     same: Column = F.col("_bucket") == F.col("_b")
     for c in group:
         same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
-    return ranked.join(sizes, same).select(
-        *df.columns, (F.col("_before") + F.col("_rank") - 1).alias(name)
+    return dealt.withColumn("_rank", number).join(sizes, same).select(
+        *df.columns, (F.col("_before") + F.col("_rank")).alias(name)
     )
