@@ -19,6 +19,7 @@ from tierflow.llm import (
     secret_scan, sharding,
 )
 from tierflow.llm.char_tagger import CharTagger
+from tierflow.llm.similar import candidate_buckets
 from tierflow.llm.tables import number_within
 from tierflow.llm.tokens import WordEncoder, encode_column
 
@@ -277,3 +278,23 @@ def test_small_changes_do_not_part_lines(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(df).collect()}
     assert kept == {i: "" if i % 2 and pairs[i // 2][2] else text for i, text in rows}
+
+
+def test_unlike_items_alone_in_a_bucket_are_no_candidates(spark):
+    outlines = spark.createDataFrame([(1, 0), (2, 1), (3, 100), (4, 101)], "item long, outline long")
+    rows = [(10, 1), (10, 2), (10, 2), (20, 1), (20, 3), (30, 4), (40, 1), (40, 3), (40, 4)]
+    buckets = spark.createDataFrame(rows, "bucket long, item long")
+    got = candidate_buckets(buckets, outlines, lambda ours, theirs: F.abs(ours - theirs) < 10)
+    assert sorted((r["bucket"], r["item"]) for r in got.collect()) == [(10, 1), (10, 2), (40, 1), (40, 3), (40, 4)]
+
+
+def test_outlines_pass_similar_lines_only(spark):
+    rng = random.Random(8)
+    line = _prose(rng, 60)
+    texts = [line, line[:150] + "another word" + line[160:], _prose(rng, 60), "too short for an outline"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    lines = line_dedup.read_lines(docs).select("doc_id", F.struct("by_short", "by_long").alias("outline"))
+    ours, theirs = lines.toDF("a", "ours"), lines.toDF("b", "theirs")
+    may = line_dedup.agree_in_outline(0.8)(F.col("ours"), F.col("theirs"))
+    passed = {(r["a"], r["b"]) for r in ours.join(theirs, F.col("a") < F.col("b")).where(may).collect()}
+    assert passed == {(0, 1), (0, 3), (1, 3), (2, 3)}

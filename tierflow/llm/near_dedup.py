@@ -208,10 +208,12 @@ def _who_stays(docs: DataFrame, least: float) -> DataFrame:
         .withColumn("item", F.col("first.document")),
         "bags",
     )
-    candidates = candidate_buckets(items.select("item", "outline", F.explode("bands").alias("bucket")))
+    may_be_alike = agree_in_outline(least)
+    buckets = items.select("item", F.explode("bands").alias("bucket"))
+    candidates = candidate_buckets(buckets, items.select("item", "outline"), may_be_alike)
     bags = stored(bags_of(docs, candidates.select("item").distinct()), "bags")
     content = bags.withColumnRenamed("parts", "content")
-    classes = similar_classes(candidates, content, share_parts(least), agree_in_outline(least))
+    classes = similar_classes(candidates, content, share_parts(least), may_be_alike)
     linked = items.select("item", "first").join(classes, "item")
     stays = linked.groupBy("class").agg(F.min("first").alias("stays"))
     linked = linked.join(stays, "class").select("item", "stays")
