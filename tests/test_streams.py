@@ -12,7 +12,8 @@ from tierflow.queries import landing_reports as lr
 from tierflow.queries import stream_reports as sq
 from tierflow.sources import tables
 from tierflow.streaming import landing_streams as ls
-from tierflow.streaming.silver_stream import run_daily_loads
+from tierflow.specs import LANDING_SCHEMA
+from tierflow.streaming.silver_stream import DailySilverLoader, run_daily_loads
 
 COLS12 = ["fetch_id", "run_id", "page", "per_page", "url", "status", "attempts", "error",
           "body", "fetched_at", "fetch_date", "landed_at"]
@@ -219,3 +220,24 @@ def test_compaction_is_idempotent(spark, odd, tmp_path):
     twice = lr.compact_landing(spark, once, str(tmp_path / "b"))
     assert bag(once, COLS12) == bag(twice, COLS12)
     assert once.count() == len(brute.distinct_fetches(brute.rows(odd, "page_fetches")))
+
+
+def test_a_daily_load_takes_as_many_jobs_for_many_days(spark, tmp_path):
+    def load(days):
+        rows = []
+        for n in range(days):  # made-up pages
+            at = dt.datetime(2024, 1, 1 + n, 12, tzinfo=dt.timezone.utc)
+            body = f'[{{"id": "a", "name": "day {n}"}}, {{"name": "no id {n}"}}]'
+            rows.append({"fetch_id": n, "run_id": 1, "page": 1, "per_page": 2, "url": "u", "status": 200, "attempts": 1,
+                         "error": None, "body": body, "fetched_at": at, "fetch_date": at.date(), "landed_at": at})
+        names = [f.name for f in LANDING_SCHEMA.fields]
+        batch = spark.createDataFrame([tuple(r[c] for c in names) for r in rows], LANDING_SCHEMA)
+        loader = DailySilverLoader(None, str(tmp_path / f"days-{days}"))
+        spark.sparkContext.setJobGroup(f"days-{days}", "daily load")
+        loader(batch, 0)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        got = Counter(r["name"] for r in loader.table(spark).collect())
+        assert got == Counter([f"day {days - 1}", *[f"no id {n}" for n in range(days)]])
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"days-{days}"))
+
+    assert load(12) <= load(2) + 3

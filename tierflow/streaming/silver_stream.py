@@ -4,13 +4,12 @@ Daily loads.  Each micro-batch of landed rows is first staged, partitioned by
 the UTC date of ``landed_at`` (``staging/batch=<id>/batch_date=<day>``;
 rewriting it on replay is harmless).  A landing day is complete once the
 clock has passed its end, since ``landed_at`` is the append time.  Complete
-days that were not applied yet are applied in ascending order: the day's
-rows go through one silver load onto the changes left by the previous day
-(keyed replacement composes, so the table after several days is one upsert
-of their accumulated changes).  Between days only the changes are kept, as a
-reliable checkpoint in the shared checkpoint folder; the stored table is not
-rewritten per day.  After the last pending day the table and the changes are
-combined and written once as a new version, partitioned by location.
+days that were not applied yet are applied in ascending order.  Keyed
+replacement composes, so the table after several days is one upsert of the
+record that each id has on its last day.  The changes of all pending days are
+found in one pass, by day and id, however many days there are.  The table and
+the changes are then combined and written once as a new version, partitioned
+by location.
 
 Loads are numbered.  Before a load writes its version it lists the staged
 (batch, day) folders that it applies; they count as applied once that version is
@@ -31,8 +30,9 @@ from pyspark.sql import functions as F
 
 from tierflow import storage
 from tierflow.functions.time import utc_date
+from tierflow.jobs.dated_table import daily_changes
 from tierflow.jobs.silver import load_once
-from tierflow.operators.upsert import upsert
+from tierflow.operators.upsert import newest_per_key, upsert
 from tierflow.sources.landing import usable_condition
 from tierflow.specs import BREWERY_TABLE, LANDING_COLUMNS, TableSpec
 from tierflow.streaming.runner import landing_stream, run_available_now
@@ -113,9 +113,9 @@ class DailySilverLoader:
         # Stored as the partitioned table stores it: "" in a partition column reads back as null.
         return self.base.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in self.spec.partitions})
 
-    def _apply(self, table: DataFrame | None, changes: DataFrame | None) -> DataFrame | None:
-        if changes is None or table is None:
-            return changes if table is None else table
+    def _apply(self, table: DataFrame | None, changes: DataFrame) -> DataFrame:
+        if table is None:
+            return changes
         return upsert(table.select(*[f.name for f in self.spec.schema.fields]), changes, self.spec.keys)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -152,27 +152,13 @@ class DailySilverLoader:
             r[0] for r in staged.where(usable_condition()).select("batch_date").distinct().collect()
         }
         current = self._table_at(spark, start)
-        # Keyed replacement composes: loading A then B onto a table equals
-        # loading once the changes "A replaced by B".  So the days carry only
-        # their accumulated changes (as large as the landed rows, not the
-        # table), each kept as a reliable checkpoint, and the table itself is
-        # combined and written once.  The upsert unions its inputs, so the
-        # changes are coalesced back to the shuffle width (no shuffle).
-        shuffle_width = str(spark.conf.get("spark.sql.shuffle.partitions", "0"))
-        width = max(
-            spark.sparkContext.defaultParallelism,
-            int(shuffle_width) if shuffle_width.isdigit() else 0,
-        )
-        changes = None
-        last_loaded = None
-        for day in pending:
-            if day in loadable:
-                rows = staged.where(F.col("batch_date") == F.lit(day)).select(*LANDING_COLUMNS)
-                changes = load_once(changes, rows, self.clock()).coalesce(width).checkpoint(eager=True)
-                last_loaded = day
+        last_loaded = max(loadable, default=None)
         if last_loaded is None:
             storage.touch(spark, f"{self.loads_root}/load={load}/nothing-usable")
         else:
+            # Of an id's records the last day's stays; each day inserts its records without an id.
+            changes = newest_per_key(daily_changes(staged, self.clock()), self.spec.keys, ("load_date",))
+            changes = changes.select(*self.spec.columns).checkpoint(eager=True)
             storage.write_version(
                 self._apply(current, changes), self.table_root, load * _DAYS + _day_number(last_loaded),
                 self.spec.partitions,
