@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 from collections import Counter
+from contextlib import contextmanager
 
 
 def norm(v):
@@ -22,3 +23,13 @@ def bag(df, cols=None) -> Counter:
 
 def bag_of(items, cols) -> Counter:
     return Counter(tuple(norm(it[c]) for c in cols) for it in items)
+
+
+@contextmanager
+def broadcasts_fail(spark):
+    """Any join that collects one of its sides to broadcast it raises."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
+from tests.helpers import broadcasts_fail
 from tierflow.jobs.failures import FAILURE_SCHEMA, landing_failures, read_failures, record_failures
 from tierflow.jobs.history import brewery_states, update_states
 from tierflow.operators.nearest import nearest_other
@@ -90,6 +91,12 @@ def test_nearest_equals_comparing_all(spark):
     assert nearest_other(places.where(F.col("id") == "many"), "id", "lat", "lon").count() == 0
 
 
+def test_nearest_collects_no_table(spark):
+    places = spark.range(60).selectExpr("id", "id / 7 as lat", "id * id / 90 as lon")
+    with broadcasts_fail(spark):
+        assert nearest_other(places, "id", "lat", "lon").count() == 60
+
+
 def test_failures_are_listed_once(spark, odd, tmp_path):
     landed = brute.distinct_fetches(brute.rows(odd, "page_fetches"))
     want = {r["fetch_id"]: "no_response" if r["status"] is None else "http_error" if r["status"] != 200 else "bad_body"

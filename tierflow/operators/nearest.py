@@ -12,6 +12,9 @@ a quarter of a cell are left to ask, so a crowded cell is compared with a few of
 and never with itself.  Keys at one and the same point are reduced to two of them first.
 A key with many places is done as soon as one of them has found its neighbour, and
 cells that hold no other key are skipped.
+
+All joins sort and merge.  Every side grows with the table, and sizes estimated from
+compressed files are far too small, so a broadcast could fill the driver.
 """
 
 from __future__ import annotations
@@ -51,11 +54,11 @@ def nearest_other(places: DataFrame, key: str, latitude: str, longitude: str) ->
     valid = F.col(key).isNotNull() & lat.between(-90, 90) & lon.between(-180, 180)
     known = places.where(valid).select(F.col(key).alias("key"), (lat + 0.0).alias("lat"), (lon + 0.0).alias("lon"))
     points = known.groupBy("lat", "lon").agg(F.min("key").alias("low"), F.max("key").alias("high")).checkpoint(eager=True)
-    shared = known.join(points.where("low != high"), ["lat", "lon"])
+    shared = known.join(points.where("low != high").hint("merge"), ["lat", "lon"])
     other = F.when(F.col("key") == F.col("low"), F.col("high")).otherwise(F.col("low"))
     found = [shared.select("key", other.alias("other"), F.lit(0.0).alias("chord"))]
     asking = points.where("low = high").select("lat", "lon", F.col("low").alias("key"))
-    asking = asking.join(found[0].select("key").distinct(), "key", "left_anti")
+    asking = asking.join(found[0].select("key").distinct().hint("merge"), "key", "left_anti")
     side = FIRST_SIDE_KM
     around = F.array(*[F.struct(*[F.lit(d).cast("long").alias(a) for a, d in zip("xyz", (i // 9 - 1, i // 3 % 3 - 1, i % 3 - 1), strict=True)])
                        for i in range(27)])
@@ -66,8 +69,8 @@ def nearest_other(places: DataFrame, key: str, latitude: str, longitude: str) ->
             *[(F.col(a) + F.col("d")[a]).alias(a) for a in "xyz"])
         placed = points.withColumns({"x": x, "y": y, "z": z})
         cells = placed.groupBy("x", "y", "z").agg(F.min("low").alias("least"), F.max("high").alias("most"))
-        asked = asked.join(cells, ["x", "y", "z"]).where((F.col("least") != F.col("key")) | (F.col("most") != F.col("key")))
-        near = asked.join(placed, ["x", "y", "z"]).where((F.col("low") != F.col("key")) | (F.col("high") != F.col("key")))
+        asked = asked.join(cells.hint("merge"), ["x", "y", "z"]).where((F.col("least") != F.col("key")) | (F.col("most") != F.col("key")))
+        near = asked.join(placed.hint("merge"), ["x", "y", "z"]).where((F.col("low") != F.col("key")) | (F.col("high") != F.col("key")))
         chord = _half_chord_squared(F.col("lat1"), F.col("lon1"), F.col("lat"), F.col("lon"))
         other = F.when(F.col("low") == F.col("key"), F.col("high")).otherwise(F.col("low"))
         best = near.groupBy("key", "lat1", "lon1").agg(F.min(F.struct(chord.alias("chord"), other.alias("other"))).alias("best"))
@@ -78,7 +81,7 @@ def nearest_other(places: DataFrame, key: str, latitude: str, longitude: str) ->
         if side > 2 * EARTH_RADIUS_KM:
             break
         # The other places of a key that is done are farther from any neighbour.
-        asking = asking.join(best.select("key").distinct(), "key", "left_anti").checkpoint(eager=True)
+        asking = asking.join(best.select("key").distinct().hint("merge"), "key", "left_anti").checkpoint(eager=True)
         side *= GROWTH
     pairs = found[0]
     for more in found[1:]:
