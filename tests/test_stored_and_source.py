@@ -3,7 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 from tests import brute
-from tests.helpers import bag, bag_of, norm
+from tests.helpers import bag, bag_of, broadcasts_fail, norm
 from tierflow.queries import source_reports as so
 from tierflow.queries import stored_reports as st
 
@@ -71,6 +71,8 @@ def test_duplicate_brewery_clusters_union_find(spark, odd):
         comps[find(n)].append(n)
     want = Counter((n, min(m), len(m)) for m in comps.values() if len(m) >= 2 for n in m)
     assert bag(st.duplicate_brewery_clusters(spark, odd)) == want
+    with broadcasts_fail(spark):
+        assert bag(st.duplicate_brewery_clusters(spark, odd)) == want
 
 
 def test_approx_distinct_by_country_type_bounds(spark, odd):

@@ -93,8 +93,7 @@ def duplicate_brewery_clusters(spark: SparkSession, root: str) -> DataFrame:
     comps = connected_components(edges, node="id", key="key")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
-        comps.join(sizes, "component")
-        .where("cluster_size >= 2")
+        comps.join(sizes.where("cluster_size >= 2").hint("merge"), "component")
         .select("id", F.col("component").alias("cluster_id"), "cluster_size")
     )
 
