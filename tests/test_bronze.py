@@ -6,6 +6,7 @@ from urllib.parse import parse_qs, urlencode, urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import broadcasts_fail
 from tierflow import storage
 from tierflow.jobs import bronze
 from tierflow.jobs.bronze import resume_outcomes, run_bronze
@@ -90,6 +91,15 @@ def test_a_stopped_run_repeats_one_wave_at_most(spark, fetch, tmp_path, monkeypa
                    for p in range(1, 13)}
 
 
+def test_page_bodies_are_not_broadcast(spark, tmp_path):
+    requests = spark.createDataFrame([(1, False, [1, 2], 5, None)], REQUESTS)
+    bodies = spark.createDataFrame([(1, 5, "[1]"), (2, 5, "[1, 2]")], "page int, per_page int, served string")
+    with broadcasts_fail(spark):
+        result = run_bronze(spark, requests, lambda row, attempt: (200, row["served"]), f"{tmp_path}/landing",
+                            f"{tmp_path}/failures", "http://s.example/list", delay_seconds=0, extra=bodies)
+        assert {r["page"]: r["body"] for r in result.landed.collect()} == {1: "[1]", 2: "[1, 2]"}
+
+
 def test_further_parameters_filter_the_source(spark, fetch):
     states = spark.createDataFrame([(r["state"],) for r in SOURCE] + [(None,)], "state string")
     result = fetch(requests_by_value(states, "state", 10), Source())
