@@ -8,7 +8,7 @@ import pytest
 from tierflow import storage
 from tierflow.jobs import page_files
 from tierflow.jobs.page_files import load_page_files
-from tierflow.sources.inbox import drain_inbox
+from tierflow.sources.inbox import claim_files, drain_inbox, read_page_files
 
 
 def _name(day, page):
@@ -101,3 +101,15 @@ def test_drained_files_are_read_once(spark, place):
     second = drain()
     assert (second.records.count(), second.failures.count(), _files(place["inbox"])) == (2, 1, [])
     assert drain().records.count() == 2
+
+
+def test_files_are_claimed_together(spark, tmp_path, monkeypatch):
+    inbox = tmp_path / "in[1]box"
+    (inbox / "sub").mkdir(parents=True)
+    for name in ("a.json", "b-c.json", "note.txt", "sub/d.json"):
+        (inbox / name).write_text('[{"id": "x"}]')
+    monkeypatch.setattr(storage, "move", None)  # no call for each file
+    claimed = claim_files(spark, str(inbox), str(tmp_path / "archive"), 1)
+    assert sorted(r["file_name"] for r in read_page_files(spark, claimed).collect()) == ["a.json", "b-c.json"]
+    assert sorted(p.name for p in inbox.iterdir()) == ["note.txt", "sub"]
+    assert claim_files(spark, str(inbox), str(tmp_path / "other"), 1) is None

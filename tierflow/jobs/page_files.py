@@ -57,7 +57,7 @@ def load_page_files(
     claimed = claim_files(spark, inbox, archive, version)
     if claimed is None:
         return LoadResult(stored if stored is not None else spark.createDataFrame([], BREWERY_TABLE.schema), current, False)
-    files = read_page_files(spark, f"{claimed}/*/*.json")
+    files = read_page_files(spark, claimed)
     if failures_root:
         storage.write_version(unreadable_files(files), failures_root, version)
     batch = file_batch(files, as_of or dt.datetime.now(dt.timezone.utc)).checkpoint(eager=True)
