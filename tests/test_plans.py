@@ -3,6 +3,7 @@
 import datetime as dt
 import re
 
+from tierflow.jobs.schema_discovery import found_fields
 from tierflow.jobs.silver import load_once
 from tierflow.operators.reports import report
 from tierflow.sources import tables
@@ -36,3 +37,8 @@ def test_landing_filter_is_pushed_down(spark, odd):
     df = tables.load(spark, odd, "page_fetches").where(F.col("status") == 200).select("fetch_id")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,200)]" in plan
+
+
+def test_paths_are_found_without_large_batches_of_bodies(spark, odd):
+    plan = _plan(found_fields(tables.load(spark, odd, "page_fetches")))
+    assert "BatchEvalPython" in plan and "ArrowEval" not in plan

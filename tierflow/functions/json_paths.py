@@ -5,8 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 
-import pandas as pd
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import udf
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 _FOUND = ArrayType(StructType([
@@ -60,8 +59,8 @@ def page_paths(body: str) -> list[tuple[str, str, int]]:
     return [(path, json_type, n) for (path, json_type), n in counts.items()]
 
 
-@pandas_udf(_FOUND)
-def paths_in_page(bodies: pd.Series) -> pd.Series:
-    return bodies.map(
-        lambda body: [dict(zip(("path", "json_type", "records"), found)) for found in page_paths(body or "")]
-    )
+@udf(returnType=_FOUND, useArrow=False)
+def paths_in_page(body: str | None) -> list[tuple[str, str, int]]:
+    """``page_paths`` of a column.  Bodies are long, so they come by the hundred and not in
+    Arrow batches of ten thousand."""
+    return page_paths(body or "")
