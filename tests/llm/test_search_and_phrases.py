@@ -63,6 +63,13 @@ def test_passages_equal_a_plain_search(spark, rows, items, most_broadcast):
     assert got == _overlap(rows, items, 4)
 
 
+def test_words_of_documents_are_not_held_while_grouping(spark, rows, items):
+    found = benchmark_overlap.find_passages(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, ITEMS), 4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "collect_set" in line]
+    assert grouped and not any(re.search(r"\b(words|window)#", line) for line in grouped)
+
+
 def test_passages_are_removed_and_all_else_stays(spark):
     docs = spark.createDataFrame(
         [(1, "Before: One two, THREE four -- after.", "a"), (2, None, "b"), (3, "clean  text", None), (3, "clean  text", None)],

@@ -86,11 +86,14 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW, most_br
         here = F.col("here")
     scanned = places.join(F.broadcast(known) if few else known, F.col("at") == F.col("hash"), "left")
     verified = F.coalesce(F.slice(here, 1, F.coalesce("length", F.lit(0))) == F.col("window"), F.lit(False))
-    hit = F.when(verified, F.struct("start", (F.col("start") + F.col("length")).alias("end")))
+    hit = F.when(verified, F.struct("start", (F.col("start") + F.col("length")).alias("end"), "items"))
     # The first place of each document stays, so that documents without a hit do too.
-    found = scanned.where(verified | F.coalesce(F.col("start") == 0, F.lit(True))).groupBy(
-        "row", "doc_id", "text_sha256", "n_words"
-    ).agg(F.collect_set(hit).alias("hits"), F.collect_set(F.when(verified, F.col("items"))).alias("items"))
+    # Words are dropped before grouping, which holds a task's rows in memory.
+    hits = scanned.where(verified | F.coalesce(F.col("start") == 0, F.lit(True))).select(
+        "row", "doc_id", "text_sha256", "n_words", hit.alias("hit"))
+    span = F.when(F.col("hit").isNotNull(), F.struct("hit.start", "hit.end"))
+    found = hits.groupBy("row", "doc_id", "text_sha256", "n_words").agg(
+        F.collect_set(span).alias("hits"), F.collect_set("hit.items").alias("items"))
     return found.select(
         "doc_id", "text_sha256", "n_words", _merged(F.col("hits")).alias("runs"),
         F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"),
