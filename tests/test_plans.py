@@ -3,11 +3,14 @@
 import datetime as dt
 import re
 
+import pytest
+
 from tierflow.jobs.schema_discovery import found_fields
 from tierflow.jobs.silver import load_once
 from tierflow.operators.reports import report
 from tierflow.sources import tables
 from tierflow.specs import LOCATION_REPORT
+from tierflow.storage import by_partition
 
 
 def _plan(df) -> str:
@@ -42,3 +45,13 @@ def test_landing_filter_is_pushed_down(spark, odd):
 def test_paths_are_found_without_large_batches_of_bodies(spark, odd):
     plan = _plan(found_fields(tables.load(spark, odd, "page_fetches")))
     assert "BatchEvalPython" in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("rows_per_file", [100, 3])
+def test_copies_are_removed_where_they_are_written(spark, rows_per_file):
+    rows = [(n % 9, "x" * (n % 9), "a" if n % 9 < 7 else None) for n in range(30)]
+    table = by_partition(spark.createDataFrame(rows, "id long, body string, part string"), ["part"], rows_per_file, "id")
+    assert sorted(map(tuple, table.collect()), key=str) == sorted(set(rows), key=str)
+    plan = _plan(table)
+    assert "REPARTITION_BY_NUM" in plan and not re.search(r"hashpartitioning\([^)]*_row#", plan)
+    assert "body#" not in "".join(line for line in plan.splitlines() if "Aggregate" in line)

@@ -242,11 +242,11 @@ def compact_landing(spark: SparkSession, landing: DataFrame, table_root: str) ->
     """Rewrite landed rows as a compact copy partitioned by fetch date, with
     replayed copies removed, as a new version of ``table_root``; the previous
     copy stays in force until the new one is complete."""
-    from tierflow.sources.landing import distinct_fetches
     from tierflow.specs import LANDING_SCHEMA
 
     version = (storage.latest_version(spark, table_root) or 0) + 1
-    storage.write_version(distinct_fetches(landing), table_root, version, ("fetch_date",), rows_per_file=100_000)
+    # A page is some 25 KB long, so a file has about 250 MB of them.
+    storage.write_version(landing, table_root, version, ("fetch_date",), rows_per_file=10_000, distinct_by="fetch_id")
     return storage.read_version(spark, table_root, LANDING_SCHEMA, version)
 
 
