@@ -8,6 +8,7 @@ import pytest
 from tierflow.jobs.schema_discovery import found_fields
 from tierflow.jobs.silver import load_once
 from tierflow.operators.reports import report
+from tierflow.queries.landing_reports import record_shape_report
 from tierflow.sources import tables
 from tierflow.specs import LOCATION_REPORT
 from tierflow.storage import by_partition
@@ -47,6 +48,11 @@ def test_paths_are_found_without_large_batches_of_bodies(spark, odd):
     assert "BatchEvalPython" in plan and "ArrowEval" not in plan
 
 
+def test_record_shapes_are_counted_before_copies_are_removed(spark, odd):
+    plan = _plan(record_shape_report(spark, odd))
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "body#" in line]
+
+
 @pytest.mark.parametrize("rows_per_file", [100, 3])
 def test_copies_are_removed_where_they_are_written(spark, rows_per_file):
     rows = [(n % 9, "x" * (n % 9), "a" if n % 9 < 7 else None) for n in range(30)]

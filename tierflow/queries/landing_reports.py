@@ -208,15 +208,20 @@ def record_shape_report(spark: SparkSession, root: str) -> DataFrame:
     """Per fetch date, records deviating from the declared raw schema, by issue."""
     from tierflow.functions.keys import strip_space
 
-    usable = usable_fetches(_landing(spark, root), ["fetch_id", "fetch_date", "status", "body"])
-    recs = object_elements(usable, keep=("fetch_date",), with_variant=True)
+    # Each landed row is counted first, so that copies of a fetch are removed without
+    # shuffling bodies.
+    fetch = ["row", "fetch_id", "fetch_date", "content"]
+    usable = _landing(spark, root).where(usable_condition()).withColumns(
+        {"row": F.monotonically_increasing_id(), "content": F.xxhash64("body")})
+    recs = object_elements(usable, keep=fetch, fields=("id", "latitude", "longitude"), with_variant=True)
+    recs = recs.withColumn("_values", F.try_variant_get("_elem", "$", "map<string,variant>"))
     fields = F.array(*[F.lit(f) for f in RAW_FIELDS])
-    obj = F.try_variant_get("_elem", "$", "map<string,variant>")
-    keys = F.map_keys(obj)
+    keys = F.map_keys("_values")
 
-    def text_or_null(f: str):
-        v = obj[f]
-        return v.isNull() | F.is_variant_null(v) | (F.schema_of_variant(v) == "STRING")
+    def not_text(entry):
+        v = entry["value"]
+        text_or_null = v.isNull() | F.is_variant_null(v) | (F.schema_of_variant(v) == "STRING")
+        return entry["key"].isin(*RAW_FIELDS) & ~text_or_null
 
     def bad_coord(f: str):
         return F.col(f).isNotNull() & ~strip_space(f).rlike(_NUMBER_TEXT)
@@ -225,17 +230,12 @@ def record_shape_report(spark: SparkSession, root: str) -> DataFrame:
         "null_id": F.col("id").isNull(),
         "missing_key": F.size(F.array_except(fields, keys)) > 0,
         "unknown_key": F.size(F.array_except(keys, fields)) > 0,
-        "non_text_value": ~F.reduce(
-            F.array(*[text_or_null(f) for f in RAW_FIELDS]), F.lit(True), lambda a, b: a & b
-        ),
+        "non_text_value": F.exists(F.map_entries("_values"), not_text),
         "bad_coordinate": bad_coord("latitude") | bad_coord("longitude"),
     }
-    issues = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in flags.items()]))
-    return (
-        recs.select("fetch_date", F.explode(issues).alias("issue"))
-        .groupBy("fetch_date", "issue")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
+    counted = recs.groupBy(*fetch).agg(*[F.count_if(cond).alias(issue) for issue, cond in flags.items()])
+    by_date = counted.drop("row").distinct().groupBy("fetch_date").agg(*[F.sum(issue).alias(issue) for issue in flags])
+    return by_date.unpivot("fetch_date", list(flags), "issue", "records").where("records > 0")
 
 
 def compact_landing(spark: SparkSession, landing: DataFrame, table_root: str) -> DataFrame:
