@@ -136,6 +136,19 @@ def test_phrases_equal_counting_all_of_them(spark, rows, least, limit):
     assert Counter(map(tuple, phrases.collocations(docs, least, limit).collect())) == _phrases(rows, least, limit)
 
 
+def test_blocks_of_phrases_are_handled_one_at_a_time(spark, rows, monkeypatch):
+    count = phrases._key_counts
+
+    def only_one(batch, frequent):
+        assert batch.num_rows == 1
+        return count(batch, frequent)
+
+    monkeypatch.setattr(phrases, "_key_counts", only_one)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert phrases.collocations(spark.createDataFrame(rows, DOCS).coalesce(1), 5, 4).count() > 0
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == size
+
+
 def test_scores_stay_exact_beyond_64_bits(spark):
     big = 10**13
     rows = [("en", "a", big, 1), ("en", "b", big + 1, 1), ("en", "a b", big - 1, 2)]

@@ -20,6 +20,7 @@ often as they come.  A text's words are held in one task.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -63,6 +64,21 @@ def _map_blocks(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.Reco
     return df.mapInArrow(run, schema)
 
 
+@contextmanager
+def _one_block_at_a_time(spark: SparkSession) -> Iterator[None]:
+    """Queries run inside read and pass on single rows.  A block takes megabytes, and by
+    default a task would hold thousands of rows at once."""
+    settings = ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name in settings:
+            spark.conf.set(name, "1")
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
@@ -170,21 +186,27 @@ def phrase_counts(relation: DataFrame, least: int) -> DataFrame:
 def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tuple[DataFrame, DataFrame]:
     """Phrases of 1 to ``longest`` words that occur ``least`` times or more in a
     language, as lang, phrase, key, count and words; and each language's word count."""
-    share = docs.sparkSession.sparkContext.broadcast
+    spark = docs.sparkSession
+    share = spark.sparkContext.broadcast
     relation = stored(word_occurrences(docs), "word-places")
     totals = relation.groupBy("lang").agg(F.sum(F.aggregate("times", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    found = [stored(phrase_counts(relation, least).withColumn("words", F.lit(1)), "frequent-phrases")]
+    with _one_block_at_a_time(spark):
+        totals = stored(totals, "word-totals")
+        found = [stored(phrase_counts(relation, least).withColumn("words", F.lit(1)), "frequent-phrases")]
     frequent = share(_bitmap(found[0]))
     for words in range(2, longest + 1):
         pairs = _map_blocks(
             relation.select("keys", "starting"), lambda batch, f=frequent: _key_counts(batch, f.value), "key long, count long")
         # Blocks have summed their own pairs, and few pairs recur within a task.
         often = pairs.repartition("key").groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
-        marks = share(_bitmap(stored(often, "frequent-keys")))
+        with _one_block_at_a_time(spark):
+            often = stored(often, "frequent-keys")
+        marks = share(_bitmap(often))
         longer = _map_blocks(
             relation.drop("times"), lambda batch, f=frequent, m=marks: map(_relation, _longer(batch, f.value, m.value)), RELATION)
-        relation, frequent = stored(longer, "phrase-places"), marks
-        found.append(stored(phrase_counts(relation, least).withColumn("words", F.lit(words)), "frequent-phrases"))
+        with _one_block_at_a_time(spark):
+            relation, frequent = stored(longer, "phrase-places"), marks
+            found.append(stored(phrase_counts(relation, least).withColumn("words", F.lit(words)), "frequent-phrases"))
     return reduce(DataFrame.unionByName, found), totals
 
 
