@@ -19,7 +19,7 @@ from tierflow.llm import (
     secret_scan, sharding,
 )
 from tierflow.llm.char_tagger import CharTagger
-from tierflow.llm.similar import candidate_buckets
+from tierflow.llm.similar import SKETCH_TYPE, candidate_buckets
 from tierflow.llm.tables import number_within
 from tierflow.llm.tokens import WordEncoder, encode_column
 
@@ -298,3 +298,29 @@ def test_outlines_pass_similar_lines_only(spark):
     may = line_dedup.agree_in_outline(0.8)(F.col("ours"), F.col("theirs"))
     passed = {(r["a"], r["b"]) for r in ours.join(theirs, F.col("a") < F.col("b")).where(may).collect()}
     assert passed == {(0, 1), (0, 3), (1, 3), (2, 3)}
+
+
+def test_sketches_part_nearly_similar_lines(spark):
+    """Outlines pass all lines of one made-up family; sketches pass no more than are alike."""
+    rng = random.Random(3)
+    line = _prose(rng, 12)[:75]
+    texts = [line] + [line[: 75 - n] + _prose(rng, 20)[:n] for n in (4, 5, 17, 20, 23)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    outlines = line_dedup.read_lines(docs).select("line", F.struct("by_short", "by_long").alias("outline"), "doc_id")
+    wanted = line_dedup.read_lines(docs).select(
+        F.col("line").alias("item"), F.col("document").bitwiseXOR(F.col("place")).alias("spot")
+    )
+    lines = line_dedup.lines_at(docs, wanted).join(outlines.withColumnRenamed("line", "item"), "item").collect()
+    lines = spark.createDataFrame(
+        [(r["doc_id"], r["content"], r["sketch"], r["outline"]) for r in lines],
+        f"id long, content binary, sketch struct<by_short {SKETCH_TYPE}, by_long {SKETCH_TYPE}>, "
+        "outline struct<by_short long, by_long long>",
+    )
+    a, b = lines.alias("a"), lines.alias("b")
+    tests = [("outline", line_dedup.agree_in_outline), ("sketch", line_dedup.sketches_allow), ("content", line_dedup.share_shingles)]
+    found = a.join(b, F.col("a.id") < F.col("b.id")).select(
+        "a.id", F.col("b.id").alias("other"), *[test(0.8)(F.col(f"a.{c}"), F.col(f"b.{c}")).alias(c) for c, test in tests]
+    ).collect()
+    passed = {c: {(r["id"], r["other"]) for r in found if r[c]} for c, _ in tests}
+    assert passed["content"] == {(0, 1), (0, 2), (1, 2)}
+    assert passed["sketch"] == passed["content"] < passed["outline"]

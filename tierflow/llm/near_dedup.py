@@ -34,7 +34,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm.similar import candidate_buckets, key_map, may_hold, share_parts, similar_classes
+from tierflow.llm.similar import (
+    SKETCH_TYPE,
+    candidate_buckets,
+    key_map,
+    may_hold,
+    may_share_parts,
+    part_sketches,
+    share_parts,
+    similar_classes,
+)
 from tierflow.llm.tables import document_key, map_batches, stored, table
 from tierflow.llm.textblocks import Block, blocks, mix64, repeated
 
@@ -43,6 +52,7 @@ SIMILARITY = 0.8
 BANDS, BAND_SIZE = 16, 4
 REGISTERS = 256
 OUTLINE_BITS = 4
+SKETCH_BITS = 1024
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -173,27 +183,30 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
 
 def bags_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(item, parts) for the documents in ``wanted`` (item): each occurrence of a
+    """(item, content, sketch) for the documents in ``wanted`` (item): each occurrence of a
     shingle is a part of its own, so that shared parts are the bags' overlap."""
     bits = key_map(wanted, "item")
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         batch = batch.filter(pa.array(may_hold(bits, batch.column("document").to_numpy())))
-        items, parts = [], []
+        # Perhaps no document of the batch is wanted.
+        items, parts = [pa.array([], pa.int64())], [pa.array([], pa.list_(pa.int64()))]
+        sketches = [part_sketches(np.zeros(0, np.int64), np.zeros(0, np.uint64), 0, SKETCH_BITS)]
         for first, block in blocks(batch.column("text")):
             rows, hashes, counts = shingle_bag(block)
             at = np.repeat(np.arange(len(rows)), counts)
             nth = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
-            every = mix64(hashes[at] + nth.astype(np.uint64) * _STEP).view(np.int64)
+            every = mix64(hashes[at] + nth.astype(np.uint64) * _STEP)
+            sketches.append(part_sketches(rows[at], every, block.rows, SKETCH_BITS))
             order = np.argsort(rows[at], kind="stable")
             ends = np.cumsum(np.bincount(rows[at], minlength=block.rows))
             items.append(batch.column("document").slice(first, block.rows))
-            parts.append(pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(every[order])))
-        if not items:
-            return pa.RecordBatch.from_arrays([pa.array([], pa.int64()), pa.array([], pa.list_(pa.int64()))], names=["item", "parts"])
-        return pa.RecordBatch.from_arrays([pa.concat_arrays(items), pa.concat_arrays(parts)], names=["item", "parts"])
+            parts.append(pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(every[order].view(np.int64))))
+        columns = [pa.concat_arrays(column) for column in (items, parts, sketches)]
+        return pa.RecordBatch.from_arrays(columns, names=["item", "content", "sketch"])
 
-    found = map_batches(docs.select(document_key().alias("document"), "text"), work, "item long, parts array<long>")
+    schema = f"item long, content array<long>, sketch {SKETCH_TYPE}"
+    found = map_batches(docs.select(document_key().alias("document"), "text"), work, schema)
     return found.join(wanted, "item", "left_semi").dropDuplicates(["item"])
 
 
@@ -212,8 +225,7 @@ def _who_stays(docs: DataFrame, least: float) -> DataFrame:
     buckets = items.select("item", F.explode("bands").alias("bucket"))
     candidates = candidate_buckets(buckets, items.select("item", "outline"), may_be_alike)
     bags = stored(bags_of(docs, candidates.select("item").distinct()), "bags")
-    content = bags.withColumnRenamed("parts", "content")
-    classes = similar_classes(candidates, content, share_parts(least), may_be_alike)
+    classes = similar_classes(candidates, bags, share_parts(least), may_be_alike, may_share_parts(least, SKETCH_BITS))
     linked = items.select("item", "first").join(classes, "item")
     stays = linked.groupBy("class").agg(F.min("first").alias("stays"))
     linked = linked.join(stays, "class").select("item", "stays")
