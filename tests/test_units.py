@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,6 +108,16 @@ def test_newest_per_key_orders_or_refuses(spark):
         newest_per_key(recs, ["id"], None)
 
 
+def test_newest_per_key_in_one_pass_keeps_rows_without_a_key(spark):
+    rows = [("a", 1, "old", 1), ("a", 2, "new", 2), (None, 3, "same", 3), (None, 3, "same", 4), ("b", 1, None, 5)]
+    recs = spark.createDataFrame(rows, "id string, seq int, v string, place int")
+    got = newest_per_key(recs, ["id"], ["seq"], row_id="place")
+    assert got.columns == ["id", "seq", "v"]
+    assert Counter(map(tuple, got.collect())) == Counter(
+        [("a", 2, "new"), ("b", 1, None), (None, 3, "same"), (None, 3, "same")]
+    )
+
+
 def test_paginate_partial_last_page(spark):
     df = spark.range(0, 250, numPartitions=7).select(F.format_string("id%04d", "id").alias("id"))
     rows = {r["id"]: (r["page"], r["position"]) for r in paginate(df, ["id"], 70).collect()}

Expand landed pages once per load of the dated table (stored_table_versions)

Symptom: listing the stored table's versions expanded every landed page twice, wrote all changed rows to two checkpoints and read the replaced rows back to count them. On 0.10 GB it was stopped at 0.7073 GB of disk.
Evidence: the event log shows two equal scans of the landing table, each shuffling 189 MB of page bodies: one for records with an id, one for those without.
Fix: newest_per_key can keep rows without a key in the same aggregate, given a column that tells them apart. The day that replaces each row is now found before the one checkpoint, and only replaced rows of earlier loads are read back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2469 -> 2247 s, shuffle 6.65 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.42 GB, longest task 53 -> 73 s, peak JVM execution memory of a task 639 -> 639 MB; at 6 GB of input CPU 7684 -> 7427 s, shuffle 27.74 -> 17.68 GB, spill 0.00 -> 0.00 GB, read 18.32 -> 12.57 GB, longest task 224 -> 269 s, peak JVM execution memory of a task 908 -> 908 MB; with hot keys, at 1 GB of input CPU 2283 -> 2071 s, shuffle 6.21 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.27 GB, longest task 48 -> 63 s, peak JVM execution memory of a task 773 -> 773 MB.

@@ -25,6 +25,7 @@ def newest_per_key(
     keys: Sequence[str],
     order_by: Sequence[str] | None,
     keep_null_keys: bool = True,
+    row_id: str | None = None,
 ) -> DataFrame:
     """One row per non-null key: the one with the greatest ``order_by``.
 
@@ -32,9 +33,16 @@ def newest_per_key(
     ``order_by`` a repeated key is an error, since which row wins would be
     arbitrary.  The max-by aggregate combines map-side, so a key holding a
     large share of the rows is reduced before the shuffle.
+
+    Rows with a null key are read separately, so ``records`` is computed twice.  With
+    ``row_id`` each of them is a group of its own, and one pass over ``records`` finds
+    all rows.  It names a column in which rows with equal keys differ, needs an order,
+    and is left out of the result.
     """
-    cols = records.columns
-    keyed = records.where(~_any_null(keys))
+    cols = [c for c in records.columns if c != row_id]
+    one_pass = row_id is not None and order_by is not None and keep_null_keys
+    keyed = records if one_pass else records.where(~_any_null(keys))
+    groups = [*keys, F.when(_any_null(keys), F.col(row_id)).alias("_apart")] if one_pass else keys
     if order_by is None:
         dup = keyed.groupBy(*keys).count().where("count > 1").limit(1).count()
         if dup:
@@ -43,9 +51,9 @@ def newest_per_key(
     else:
         value = F.struct(*[F.col(c) for c in cols if c not in keys])
         order = F.struct(*[F.col(c) for c in order_by])
-        newest = keyed.groupBy(*keys).agg(F.max_by(value, order).alias("_v"))
+        newest = keyed.groupBy(*groups).agg(F.max_by(value, order).alias("_v"))
         newest = newest.select(*keys, "_v.*").select(*cols)
-    if keep_null_keys:
+    if keep_null_keys and not one_pass:
         return newest.unionByName(records.where(_any_null(keys)))
     return newest
 
