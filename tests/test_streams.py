@@ -8,6 +8,8 @@ import pytest
 
 from tests import brute
 from tests.helpers import bag, bag_of
+from tierflow import storage
+from tierflow.jobs.dated_table import daily_changes
 from tierflow.queries import landing_reports as lr
 from tierflow.queries import stream_reports as sq
 from tierflow.sources import tables
@@ -241,3 +243,25 @@ def test_a_daily_load_takes_as_many_jobs_for_many_days(spark, tmp_path):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"days-{days}"))
 
     assert load(12) <= load(2) + 3
+
+
+def test_a_daily_load_expands_pages_once(spark, tmp_path):
+    """Made-up pages: the later day's record is the older one, records without an id are
+    all equal, and the last day has no usable page."""
+    def page(fetch_id, landed, fetched, status, body):
+        at, seen = (dt.datetime(2024, 5, d, 9, tzinfo=dt.timezone.utc) for d in (landed, fetched))
+        row = {"fetch_id": fetch_id, "fetch_date": seen.date(), "page": 1, "per_page": 50, "status": status,
+               "body": body, "fetched_at": seen, "landed_at": at}
+        return tuple(row.get(f.name) for f in LANDING_SCHEMA)
+
+    rows = [page(1, 2, 2, 200, '[{"id":"a","city":"X"},{},{}]'), page(2, 3, 1, 200, '[{"id":"a","city":"Y"},{}]'),
+            page(3, 4, 4, 500, None)]
+    landing = spark.createDataFrame(rows, LANDING_SCHEMA)
+    last = daily_changes(landing, dt.datetime.now(dt.timezone.utc), keys=("id",))
+    assert last._jdf.queryExecution().optimizedPlan().toString().count("Generate ") == 1
+
+    loader = DailySilverLoader(None, str(tmp_path))
+    loader(landing, 0)
+    assert bag(loader.table(spark), ["id", "city"]) == Counter({("a", "Y"): 1, (None, None): 3})
+    (version,) = storage.complete_versions(spark, loader.table_root)
+    assert version % 100_000 == (dt.date(2024, 5, 3) - dt.date(1970, 1, 1)).days

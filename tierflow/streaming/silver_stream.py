Find the last record of each id in one pass (silver_daily_incremental_job)

Symptom: a daily load read all staged pages once to see which days have a usable page, then expanded them twice and grouped the records twice, by day and id and then by id. On 0.10 GB it was stopped at 0.7073 GB of disk.
Evidence: stages 98 and 99 each read the same 189 MB of page bodies and expanded them; the second was there only for records without an id.
Fix: the day now comes first in the order of records, so one aggregate by id finds the last day's newest record, and records without an id pass through it too. The newest day is asked first for a usable page, and the other days only if it has none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2007 -> 1230 s, shuffle 6.17 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 3.17 GB, longest task 52 -> 49 s, peak JVM execution memory of a task 640 -> 640 MB; at 6 GB of input CPU 6573 -> 4371 s, shuffle 26.46 -> 14.00 GB, spill 0.00 -> 0.00 GB, read 41.94 -> 18.76 GB, longest task 194 -> 222 s, peak JVM execution memory of a task 908 -> 908 MB; with hot keys, at 1 GB of input CPU 1972 -> 1324 s, shuffle 5.77 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 3.08 GB, longest task 50 -> 52 s, peak JVM execution memory of a task 774 -> 774 MB.

@@ -32,7 +32,7 @@ from tierflow import storage
 from tierflow.functions.time import utc_date
 from tierflow.jobs.dated_table import daily_changes
 from tierflow.jobs.silver import load_once
-from tierflow.operators.upsert import newest_per_key, upsert
+from tierflow.operators.upsert import upsert
 from tierflow.sources.landing import usable_condition
 from tierflow.specs import BREWERY_TABLE, LANDING_COLUMNS, TableSpec
 from tierflow.streaming.runner import landing_stream, run_available_now
@@ -148,16 +148,17 @@ class DailySilverLoader:
             .where(F.col("batch_date").isin(pending))
             .select("batch_date", *LANDING_COLUMNS)
         )
-        loadable = {
-            r[0] for r in staged.where(usable_condition()).select("batch_date").distinct().collect()
-        }
         current = self._table_at(spark, start)
-        last_loaded = max(loadable, default=None)
+        # Mostly the newest day has a usable page; only without one are the other days searched.
+        usable = staged.where(usable_condition())
+        last_loaded = pending[-1]
+        if usable.where(F.col("batch_date") == last_loaded).isEmpty():
+            last_loaded = usable.agg(F.max("batch_date")).first()[0]
         if last_loaded is None:
             storage.touch(spark, f"{self.loads_root}/load={load}/nothing-usable")
         else:
             # Of an id's records the last day's stays; each day inserts its records without an id.
-            changes = newest_per_key(daily_changes(staged, self.clock()), self.spec.keys, ("load_date",))
+            changes = daily_changes(staged, self.clock(), self.spec.keys)
             changes = changes.select(*self.spec.columns).checkpoint(eager=True)
             storage.write_version(
                 self._apply(current, changes), self.table_root, load * _DAYS + _day_number(last_loaded),
