@@ -1,8 +1,11 @@
+import datetime as dt
+import json
 from collections import Counter, defaultdict
 
 from tests import brute
 from tests.helpers import bag, bag_of
 from tierflow.queries import history_reports as hr
+from tierflow.specs import LANDING_SCHEMA
 
 
 def test_record_change_history(spark, odd):
@@ -45,6 +48,28 @@ def test_type_transitions_and_openings(spark, odd):
         (m, v[0], v[1]) for m, v in months.items())
 
 
+def test_openings_and_closings_read_the_landed_pages_once(spark, tmp_path):
+    """Made-up sightings: closed before and after being open, a month without news, a
+    landed copy, and ids whose first sighting or first closing has no time."""
+    seen = [(1, (1, 5), "a", "closed"), (2, (1, 6), "a", "micro"), (3, (1, 7), "b", "micro"), (3, (1, 7), "b", "micro"),
+            (4, (1, 8), "b", "closed"), (5, (2, 1), "b", "closed"), (6, (3, 1), "a", "closed"), (7, (4, 1), "c", "closed"),
+            (8, (5, 1), "c", None), (9, (5, 2), "c", "closed"), (10, None, "d", "micro"), (11, (4, 2), "d", "closed"),
+            (12, None, "e", "micro"), (13, None, "e", "closed"), (14, (4, 3), "e", "closed"), (15, (4, 4), None, "micro")]
+    rows = []
+    for fetch_id, day, key, kind in seen:
+        at = day and dt.datetime(2024, *day, 9, tzinfo=dt.timezone.utc)
+        body = json.dumps([{"id": key, "brewery_type": kind}])
+        row = {"fetch_id": fetch_id, "status": 200, "body": body, "fetched_at": at}
+        rows.append(tuple(row.get(f.name) for f in LANDING_SCHEMA))
+    spark.createDataFrame(rows, LANDING_SCHEMA).write.parquet(f"{tmp_path}/page_fetches.parquet")
+    report = hr.monthly_openings_closings(spark, str(tmp_path))
+    month = lambda n: dt.date(2024, n, 1)
+    assert bag(report) == Counter(
+        [(month(1), 2, 1), (month(2), 0, 0), (month(3), 0, 1), (month(4), 1, 1), (month(5), 0, 0), (None, 0, 0)]
+    )
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Generate ") == 1
+
+
 def test_unseen_stored_ids(spark, odd):
     seen = {s["id"] for s in brute.sightings(brute.rows(odd, "page_fetches"), ("id",))}
     groups = defaultdict(list)

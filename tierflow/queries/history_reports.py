Count openings and closings from one row per brewery and month (monthly_openings_closings)

Symptom: the monthly report read the landed pages and expanded their bodies four times.
Evidence: four stages each read all 30,286 pages and took 33 to 42 s of JVM CPU, for the months, the first sightings, the first open ones and the closed ones.
Fix: one aggregate keeps, per brewery and month, the first sighting, the first open one and the last closed one. A brewery closed in the first month whose last closed sighting follows its first open one, so the join of closed with open sightings is gone.
Effect: at 1 GB of input CPU 1874 -> 601 s, shuffle 0.25 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 0.94 GB, longest task 51 -> 44 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9511 -> 2622 s, shuffle 1.79 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 22.39 -> 5.60 GB, longest task 59 -> 55 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1873 -> 714 s, shuffle 0.25 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 0.87 GB, longest task 53 -> 59 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -7,7 +7,7 @@ not resolved here: every fetch is a sighting), ordered per id by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow import storage
@@ -61,32 +61,24 @@ def monthly_openings_closings(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC month: ids first seen, and ids first seen closed after having
     been seen open (with another non-null type)."""
     s = _sightings(spark, root, fields=("id", "brewery_type"), deduplicate=False)
-    order = F.struct(*ORDER)
-    s = s.withColumn("_o", order)
-    first = s.groupBy("id").agg(F.min("_o").alias("_first"))
-    new_ids = first.groupBy(utc_month(F.col("_first.fetched_at")).alias("month")).agg(
-        F.count(F.lit(1)).alias("new_ids")
+    at, kind = F.struct(*ORDER), F.col("brewery_type")
+    months = s.groupBy("id", utc_month("fetched_at").alias("month")).agg(
+        F.min(at).alias("seen"),
+        F.min(F.when(kind != "closed", at)).alias("open"),
+        F.max(F.when(kind == "closed", at)).alias("closed"),
     )
-    opened = (
-        s.where(F.col("brewery_type").isNotNull() & (F.col("brewery_type") != "closed"))
-        .groupBy("id").agg(F.min("_o").alias("_open"))
+    # An id has one row a month, so its window holds no more rows than there are months.
+    # It closed in the first month whose last closed sighting follows its first open one.
+    by_id = Window.partitionBy("id")
+    months = months.withColumn("closed", F.when(F.col("closed") > F.min("open").over(by_id), F.col("closed")))
+    dated = F.col("month").isNotNull()
+    firsts = months.select(
+        "month",
+        (dated & (F.col("seen") == F.min("seen").over(by_id))).alias("new"),
+        (dated & (F.col("closed") == F.min("closed").over(by_id))).alias("closed"),
     )
-    closed = (
-        s.where(F.col("brewery_type") == "closed")
-        .join(opened, "id")
-        .where(F.col("_o") > F.col("_open"))
-        .groupBy("id").agg(F.min("_o").alias("_closed"))
-    )
-    closed_ids = closed.groupBy(utc_month(F.col("_closed.fetched_at")).alias("month")).agg(
-        F.count(F.lit(1)).alias("closed_ids")
-    )
-    months = s.select(utc_month("fetched_at").alias("month")).distinct()
-    zero = F.lit(0).cast("long")
-    return (
-        months.join(new_ids, "month", "left")
-        .join(closed_ids, "month", "left")
-        .select("month", F.coalesce("new_ids", zero).alias("new_ids"),
-                F.coalesce("closed_ids", zero).alias("closed_ids"))
+    return firsts.groupBy("month").agg(
+        F.count_if("new").alias("new_ids"), F.count_if("closed").alias("closed_ids")
     )
 
 
